@@ -24,6 +24,10 @@ def spark():
     from pyspark.sql import SparkSession
 
     work = tempfile.mkdtemp(prefix="blobcatalog-test-")
+    # Python workers import the library and test helpers by module name.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [os.path.dirname(here), here, os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     session = (
         SparkSession.builder.master("local[*]")
         .appName("blobcatalog-tests")
