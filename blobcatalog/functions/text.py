@@ -13,8 +13,11 @@ def _col(c) -> Column:
 
 
 def is_decimal(c) -> Column:
-    """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    """True when the text is one or more ASCII digits and nothing else.
+
+    `\\z` is the absolute end of input: Java's `$` would also accept a trailing line break.
+    """
+    return F.coalesce(_col(c).rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def manifest_fields(value) -> Column:
