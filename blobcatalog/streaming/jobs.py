@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from blobcatalog.operators.collapse import latest_cell_values
 from blobcatalog.operators.selection import ad_pairs
 from blobcatalog.plans.ad_index import group_pairs, index_pairs
+from blobcatalog.plans import ad_index as _ad_index
+from blobcatalog.plans import manifest as _manifest
+from blobcatalog.plans import put_log as _put_log
 from blobcatalog.plans.manifest import parse_manifest
 from blobcatalog.sources.storage import new_work_dir
 from blobcatalog.sources.tables import read_table
@@ -161,3 +164,9 @@ def manifest_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "manifest_stream")
     stream_manifest_import(spark, data_dir, out, objects)
     return spark.read.parquet(f"{out}/rows")
+
+
+# Once the whole input has arrived, each stream's result equals its batch form.
+AD_INDEX_STREAM_UPDATE_SQL = _ad_index.AD_INDEX_BUILD_SQL
+PUT_STREAM_COLLAPSE_SQL = _put_log.PUT_LOG_COLLAPSE_SQL
+MANIFEST_STREAM_IMPORT_SQL = _manifest.MANIFEST_IMPORT_SQL
