@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blobcatalog.operators.skew import salted_join
+from blobcatalog.operators.skew import hot_keys, salted_join
 from blobcatalog.sources.storage import work_root
 
 
@@ -30,10 +30,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     work_root(spark)
     links = edges.select(node, item).distinct().checkpoint(eager=True)
     labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    # The links never change, so their hot nodes and items are found once, not every round.
+    split = {k: skew[k] for k in ("rows_per_split", "max_hot_keys", "max_splits") if k in skew}
+    split = {"rows_per_split": 200_000, "max_hot_keys": 1000, "max_splits": 1024, **split}
+    hot_nodes = hot_keys(links, node, **split).checkpoint(eager=True)
+    hot_items = hot_keys(links, item, **split).checkpoint(eager=True)
     for _ in range(max_rounds):
-        item_label = salted_join(links, labels, node, how="inner", salt_by=item, **skew) \
+        item_label = salted_join(links, labels, node, how="inner", salt_by=item, hot=hot_nodes, **skew) \
             .groupBy(item).agg(F.min("label").alias("label"))
-        node_label = salted_join(links, item_label, item, how="inner", salt_by=node, **skew) \
+        node_label = salted_join(links, item_label, item, how="inner", salt_by=node, hot=hot_items, **skew) \
             .groupBy(node).agg(F.min("label").alias("new_label"))
         updated = labels.join(node_label, node, "left").select(
             node,

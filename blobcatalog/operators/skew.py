@@ -34,16 +34,18 @@ def hot_keys(left: DataFrame, key: str, *, rows_per_split: int, max_hot_keys: in
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, *, how: str = "left",
                 salt_by: str = "row_key", rows_per_split: int = 200_000, max_hot_keys: int = 1000,
-                max_splits: int = 1024, null_splits: int = 64) -> DataFrame:
+                max_splits: int = 1024, null_splits: int = 64, hot: DataFrame | None = None) -> DataFrame:
     """Join `left` to `right` on `key`, splitting hot keys of `left` across tasks.
 
     `right` must hold at most one row per key (a lookup table).  `how` is 'inner', 'left'
-    or 'left_anti'.  Output rows and columns are exactly those of the plain join.
+    or 'left_anti'.  Output rows and columns are exactly those of the plain join.  `hot`
+    may pass a `hot_keys` result computed earlier for the same left side (e.g. in a loop).
     """
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(left, key, rows_per_split=rows_per_split,
-                               max_hot_keys=max_hot_keys, max_splits=max_splits))
+    if hot is None:
+        hot = hot_keys(left, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys, max_splits=max_splits)
+    hot = F.broadcast(hot)
     salt_hash = F.xxhash64(F.col(salt_by))
     salted_left = left.join(hot, key, "left").withColumn(
         SALT,
