@@ -52,10 +52,21 @@ def lookup_objects(rows: DataFrame, objects: DataFrame, *, key: str = "object_ke
     return joined
 
 
-def fetch_objects(rows: DataFrame, objects: DataFrame, *, key: str = "object_key", **skew) -> DataFrame:
-    """Rows with the fetched `content` (NULL when not found) and a fetch `status`."""
-    joined = lookup_objects(rows, objects, key=key, with_content=True, **skew)
-    return joined.withColumn("status", fetch_status(F.col("found"), F.col("n_bytes"))).drop("found", "n_bytes")
+def fetch_objects(rows: DataFrame, store, *, key: str = "object_key", **options) -> DataFrame:
+    """Rows with the fetched `content` (NULL unless found), `n_bytes`, `found` and `status`.
+
+    `store` is a table store -- a DataFrame `(object_key, content)` -- or the root URI of a
+    real object store.  Table stores are read through the skew-safe join (`options` tune
+    its hot-key splitting); URI stores through `fetch_from_uri` (`options` may give
+    `num_partitions` and `max_batch_bytes`).
+    """
+    if isinstance(store, str):
+        fetched = fetch_from_uri(rows, store, key=key, **options)
+        return fetched.withColumn("found", F.col("status").isin(OK, ZERO_BYTES)).withColumn(
+            "n_bytes", F.octet_length("content").cast("bigint")
+        )
+    joined = lookup_objects(rows, store, key=key, with_content=True, **options)
+    return joined.withColumn("status", fetch_status(F.col("found"), F.col("n_bytes")))
 
 
 def _safe_relative_key(object_key: str) -> bool:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from blobcatalog.functions.keys import object_key
 from blobcatalog.functions.text import manifest_fields
 from blobcatalog.operators.counters import counts, observed
-from blobcatalog.operators.fetch import lookup_objects
+from blobcatalog.operators.fetch import fetch_objects, lookup_objects
 from blobcatalog.plans.common import JobRun
 from blobcatalog.schema import META_LOCATION
 from blobcatalog.sources.storage import new_work_dir
 from blobcatalog.sources.tables import read_table
+from blobcatalog.sources.textio import read_manifest_text
 
 LINE_ID = "_line_id"
 
@@ -28,6 +29,15 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     return lines.select("value", manifest_fields("value").alias("f")).select("value", "f.*")
 
 
+def read_manifest(source, spark: SparkSession | None = None) -> DataFrame:
+    """Parse a manifest given as a text file path (read with `spark`) or a DataFrame of lines."""
+    if isinstance(source, str):
+        if spark is None:
+            raise ValueError("reading a manifest path needs a SparkSession")
+        source = read_manifest_text(spark, source)
+    return parse_manifest(source)
+
+
 def manifest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest line parsed and classified."""
     return parse_manifest(read_table(spark, data_dir, "manifest_lines"))
@@ -45,14 +55,17 @@ FROM (SELECT value, len(p) AS n, p[1] AS location, CASE WHEN len(p) < 2 THEN NUL
 MANIFEST_PARSE_SQL = _PARSED_SQL
 
 
-def import_manifest(lines: DataFrame, objects: DataFrame) -> DataFrame:
+def import_manifest(lines: DataFrame, store) -> DataFrame:
     """`(date_time, object_key, content)` for every 'ok' line whose object the store has.
 
-    Empty objects are kept; repeated lines give repeated rows.  The lookup spreads lines of
-    a hot object over several tasks.
+    Empty objects are kept; repeated lines give repeated rows.  With a table store the
+    lookup spreads lines of a hot object over several tasks; a URI store is read directly.
     """
     parsed = parse_manifest(lines).where(F.col("status") == "ok").withColumn(LINE_ID, F.monotonically_increasing_id())
-    fetched = lookup_objects(parsed, objects, how="inner", salt_by=LINE_ID)
+    if isinstance(store, str):
+        fetched = fetch_objects(parsed.drop("status"), store).where(F.col("found"))
+    else:
+        fetched = lookup_objects(parsed, store, how="inner", salt_by=LINE_ID)
     return fetched.select("date_time", "object_key", "content")
 
 

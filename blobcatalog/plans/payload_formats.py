@@ -76,12 +76,16 @@ WHERE octet_length(image_orig) > 0 AND NOT coalesce(regexp_matches(meta_mimetype
 """
 
 
-def backfill_mimetype(table: DataFrame, start=None, stop=None) -> DataFrame:
-    """Fill blank MIME types of rows with a payload from the payload's signature.
+def backfill_mimetype(table: DataFrame, analyzer_factory=None, start=None, stop=None) -> DataFrame:
+    """Fill blank MIME types of rows with a payload.
 
-    Only rows in [start, stop) are analyzed; all others pass through unchanged, and
-    non-blank values are never replaced, even when wrong.
+    By default the type comes from the payload's file signature, as a projection with no
+    shuffle and no Python.  With `analyzer_factory` a user analyzer runs over the selected
+    rows instead and its result is upserted.  Only rows in [start, stop) are analyzed; all
+    others pass through unchanged, and non-blank values are never replaced, even when wrong.
     """
+    if analyzer_factory is not None:
+        return upsert_columns(table, analyzer_mimetypes(table, analyzer_factory, start, stop))
     target = payload_present(IMAGE_ORIG) & ~non_blank(META_MIMETYPE) & key_range_condition(start, stop)
     return table.withColumn(
         META_MIMETYPE, F.when(target, detect_mime(IMAGE_ORIG)).otherwise(F.col(META_MIMETYPE))
@@ -100,7 +104,7 @@ def run_mimetype_backfill(table: DataFrame, out_path: str, start=None, stop=None
         image_missing=in_range & blank & ~has,
         image_analyzed=in_range & blank & has,
     )
-    write_snapshot(backfill_mimetype(scanned, start, stop), out_path)
+    write_snapshot(backfill_mimetype(scanned, None, start, stop), out_path)
     return JobRun(out_path, {"scan": counts(obs)})
 
 

@@ -21,7 +21,7 @@ from blobcatalog.functions.payload import base64_line, byte_length, payload_pres
 from blobcatalog.functions.predicates import any_not_null, non_blank, non_empty
 from blobcatalog.functions.unicode import nfc
 from blobcatalog.operators.counters import counts, observed
-from blobcatalog.operators.fetch import OK, SERVICE_ERROR, ZERO_BYTES, fetch_status, lookup_objects
+from blobcatalog.operators.fetch import OK, SERVICE_ERROR, ZERO_BYTES, fetch_objects, fetch_status, lookup_objects
 from blobcatalog.operators.scans import scan_key_range
 from blobcatalog.operators.selection import resolve_object_keys
 from blobcatalog.operators.skew import salted_join
@@ -56,20 +56,40 @@ def _imported(fetched: DataFrame, columns) -> DataFrame:
     return out.select(*columns)
 
 
-def import_payloads(images: DataFrame, objects: DataFrame, **skew) -> DataFrame:
+def import_payloads(images: DataFrame, store, **options) -> DataFrame:
     """The catalog with each candidate row's payload replaced by its object from the store.
 
     Candidates are rows visible to a metadata scan whose object key is not empty (white
     space counts).  A found object replaces the payload even when empty; rows that are not
-    candidates, or whose object is absent, stay as they were.  It is one skew-safe join:
-    rows without a candidate key carry a NULL join key and are spread by salt.
+    candidates, or whose object is absent, stay as they were.  With a table store this is
+    one skew-safe join: rows without a candidate key carry a NULL join key and are spread by
+    salt.  With a URI store the candidates are fetched and upserted by row key.
     """
-    return _imported(_import_join(images, objects, **skew), images.columns)
+    if isinstance(store, str):
+        return _import_from_uri(images, store, **options)
+    return _imported(_import_join(images, store, **options), images.columns)
 
 
-def run_payload_import(images: DataFrame, objects: DataFrame, out_path: str, **skew) -> JobRun:
+def _import_from_uri(images: DataFrame, root: str, **options) -> DataFrame:
+    candidates = resolve_object_keys(images, "non_empty")
+    fetched = fetch_objects(candidates, root, **options)
+    updates = fetched.where(F.col("found")).select(ROW_KEY, F.col("content").alias(IMAGE_ORIG))
+    return upsert_columns(images, updates)
+
+
+def run_payload_import(images: DataFrame, store, out_path: str, **options) -> JobRun:
     """Write the imported snapshot at a new path; count scanned rows, fetches and writes."""
-    fetched = _import_join(images, objects, **skew)
+    if isinstance(store, str):
+        candidates = resolve_object_keys(images, "non_empty")
+        fetched, obs = observed(fetch_objects(candidates, store, **options), "import",
+                                fetches=True, image_success=F.col("found"),
+                                service_error=F.col("status") == SERVICE_ERROR,
+                                client_error=F.col("status") == "client_error",
+                                read_error=F.col("status") == "read_error")
+        updates = fetched.where(F.col("found")).select(ROW_KEY, F.col("content").alias(IMAGE_ORIG))
+        write_snapshot(upsert_columns(images, updates), out_path)
+        return JobRun(out_path, {"import": counts(obs)})
+    fetched = _import_join(images, store, **options)
     tried = F.col(FETCH_KEY).isNotNull()
     observed_rows, obs = observed(
         fetched, "import",
@@ -244,32 +264,34 @@ LEFT JOIN f ON f.status = s.status GROUP BY s.status
 
 # ---------------------------------------------------------------- exports
 
-def export_lines(rows: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+def export_lines(rows: DataFrame, store) -> tuple[DataFrame, DataFrame]:
     """Fetch each listed row's object and build export lines from the store's bytes.
 
     Returns `(lines, fetched)`: lines `(row_key, line)` for objects with at least one
     byte, and the fetched rows with their status for counting.
     """
-    fetched = lookup_objects(rows, objects).withColumn("status", fetch_status(F.col("found"), F.col("n_bytes")))
+    fetched = fetch_objects(rows, store)
     lines = fetched.where(F.col("status") == OK).select(ROW_KEY, base64_line(ROW_KEY, "content").alias("line"))
     return lines, fetched
 
 
-def _run_export(rows: DataFrame, scanned_obs, objects: DataFrame, out_path: str, num_partitions=None) -> JobRun:
-    fetched = lookup_objects(rows, objects).withColumn("status", fetch_status(F.col("found"), F.col("n_bytes")))
+def _run_export(rows: DataFrame, scanned_obs, store, out_path: str, num_partitions=None) -> JobRun:
+    fetched = fetch_objects(rows, store)
     fetched, fetch_obs = observed(
         fetched, "fetch", attempts=True,
         image_success=F.col("status") == OK,
         image_zero_bytes=F.col("status") == ZERO_BYTES,
         service_error=F.col("status") == SERVICE_ERROR,
+        client_error=F.col("status") == "client_error",
+        read_error=F.col("status") == "read_error",
     )
     lines = fetched.where(F.col("status") == OK).select(ROW_KEY, base64_line(ROW_KEY, "content").alias("line"))
     write_base64_tsv(lines, out_path, num_partitions=num_partitions)
     return JobRun(out_path, {"scan": counts(scanned_obs), "fetch": counts(fetch_obs)})
 
 
-def run_payload_export(images: DataFrame, objects: DataFrame, out_path: str, start=None, stop=None,
-                       num_partitions: int | None = None) -> JobRun:
+def export_payloads(images: DataFrame, store, out_path: str, start=None, stop=None,
+                    num_partitions: int | None = None) -> JobRun:
     """Export the store's bytes of each visible row's object as base64 TSV at `out_path`.
 
     The bytes come from the store, never from the stored payload.  Counts: rows scanned,
@@ -280,7 +302,7 @@ def run_payload_export(images: DataFrame, objects: DataFrame, out_path: str, sta
     keyed, scan_obs = observed(keyed, "scan", attempts=True,
                                s3_location_success=non_blank("object_key"),
                                s3_location_missing=~non_blank("object_key"))
-    return _run_export(keyed.where(non_blank("object_key")), scan_obs, objects, out_path, num_partitions)
+    return _run_export(keyed.where(non_blank("object_key")), scan_obs, store, out_path, num_partitions)
 
 
 def _lines_back(spark: SparkSession, path: str) -> DataFrame:
@@ -292,7 +314,7 @@ def payload_export_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     images = read_table(spark, data_dir, "images")
     objects = read_table(spark, data_dir, "bucket_objects")
     out = new_work_dir(spark, "payload_export")
-    run_payload_export(images, objects, out)
+    export_payloads(images, objects, out)
     return _lines_back(spark, out)
 
 
@@ -319,7 +341,7 @@ def export_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     images = read_table(spark, data_dir, "images")
     objects = read_table(spark, data_dir, "bucket_objects")
     out = new_work_dir(spark, "roundtrip_export")
-    run_payload_export(images, objects, out)
+    export_payloads(images, objects, out)
     return roundtrip_check(spark, out, resolve_object_keys(images, "non_blank"), objects)
 
 
@@ -330,8 +352,8 @@ JOIN bucket_objects o ON i.k = o.object_key WHERE {_NONBLANK} AND octet_length(o
 """
 
 
-def run_missing_recovery(images: DataFrame, objects: DataFrame, out_path: str, start=None, stop=None,
-                         num_partitions: int | None = None) -> JobRun:
+def recover_missing(images: DataFrame, store, out_path: str, start=None, stop=None,
+                    num_partitions: int | None = None) -> JobRun:
     """Export the store's bytes for rows lacking a payload; the catalog is not repaired.
 
     Counts: rows scanned, payloads present, keys found or blank among rows without a
@@ -347,7 +369,7 @@ def run_missing_recovery(images: DataFrame, objects: DataFrame, out_path: str, s
         s3_location_missing=~F.col("_has") & ~non_blank("object_key"),
     )
     candidates = keyed.where(~F.col("_has") & non_blank("object_key")).select(ROW_KEY, "object_key")
-    return _run_export(candidates, scan_obs, objects, out_path, num_partitions)
+    return _run_export(candidates, scan_obs, store, out_path, num_partitions)
 
 
 def missing_payload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +377,7 @@ def missing_payload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     images = read_table(spark, data_dir, "images")
     objects = read_table(spark, data_dir, "bucket_objects")
     out = new_work_dir(spark, "missing_recovery")
-    run_missing_recovery(images, objects, out)
+    recover_missing(images, objects, out)
     return _lines_back(spark, out)
 
 

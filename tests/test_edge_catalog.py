@@ -65,13 +65,13 @@ def test_audit(images):
 
 
 def test_export_and_recovery(spark, images, objects, tmp_path):
-    run = store_sync.run_payload_export(images, objects, str(tmp_path / "e"))
+    run = store_sync.export_payloads(images, objects, str(tmp_path / "e"))
     lines = dict(l.value.split("\t") for l in spark.read.text(str(tmp_path / "e")).collect())
     assert lines["1"] == "/9j/4Q==" and lines["10"] == "iVBORw0KGgo="
     assert len(lines["6"]) == 80 and base64.b64decode(lines["6"]) == b"a" * 58
     assert sorted(lines) == ["1", "10", "6"]
     assert run.counters["fetch"]["image_zero_bytes"] == 1 and run.counters["fetch"]["service_error"] == 1
-    store_sync.run_missing_recovery(images, objects, str(tmp_path / "r"))
+    store_sync.recover_missing(images, objects, str(tmp_path / "r"))
     assert sorted(l.value.split("\t")[0] for l in spark.read.text(str(tmp_path / "r")).collect()) == ["10", "6"]
 
 

@@ -36,7 +36,7 @@ def test_size_backfill_twice_changes_nothing(spark, tmp_path):
 
 def test_mimetype_backfill_outside_range_passes_through(spark, tmp_path):
     images = spark.read.parquet(f"{data_dir('sf0.01')}/images.parquet")
-    out = q.backfill_mimetype(images, "5", "6")
+    out = q.backfill_mimetype(images, None, "5", "6")
     changed = out.join(images.withColumnRenamed("meta_mimetype", "old"), "row_key").where(
         "not (meta_mimetype <=> old)"
     )
@@ -65,3 +65,10 @@ def test_custom_analyzer_skips_none_and_writes_decoded_text(spark, tmp_path):
     untyped = q.select_untyped(images).collect()
     expected = {r.row_key for r in untyped if bytes(r.image_orig)[:1] != b"\x00"}
     assert {r.row_key for r in rows} == expected
+
+
+def test_custom_analyzer_backfill_matches_signature_default(spark):
+    images = spark.read.parquet(f"{data_dir('odd')}/images.parquet")
+    by_analyzer = q.backfill_mimetype(images, q.SignatureAnalyzer)
+    by_default = q.backfill_mimetype(images)
+    assert by_analyzer.exceptAll(by_default).count() == 0 and by_default.exceptAll(by_analyzer).count() == 0

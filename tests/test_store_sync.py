@@ -70,7 +70,7 @@ def test_resume_after_stop_equals_uninterrupted(spark, tmp_path):
 def test_export_lines_decode_and_existing_path_fails(spark, tmp_path):
     images, objects = _tables(spark)
     out = str(tmp_path / "export")
-    run = q.run_payload_export(images, objects, out, num_partitions=3)
+    run = q.export_payloads(images, objects, out, num_partitions=3)
     check = q.roundtrip_check(spark, out, q.resolve_object_keys(images, "non_blank"), objects)
     assert check.where("not matches").count() == 0
     lines = [r.value for r in spark.read.text(out).collect()]
@@ -82,7 +82,7 @@ def test_export_lines_decode_and_existing_path_fails(spark, tmp_path):
     assert scan["s3_location_success"] + scan["s3_location_missing"] == scan["attempts"]
     assert fetch["image_success"] + fetch["image_zero_bytes"] + fetch["service_error"] == fetch["attempts"]
     with pytest.raises(Exception):
-        q.run_payload_export(images, objects, out)
+        q.export_payloads(images, objects, out)
 
 
 def test_export_refuses_keys_with_line_breaks(spark, tmp_path):
@@ -94,7 +94,7 @@ def test_export_refuses_keys_with_line_breaks(spark, tmp_path):
     )
     objects = spark.createDataFrame([("a.jpg", b"\xff\xd8\xff")], "object_key string, content binary")
     with pytest.raises(Exception):
-        q.run_payload_export(images, objects, str(tmp_path / "x"))
+        q.export_payloads(images, objects, str(tmp_path / "x"))
 
 
 def test_uri_store_statuses(spark, tmp_path):
@@ -120,3 +120,28 @@ def test_uri_store_statuses(spark, tmp_path):
         "5": ("ok", b"\x1f\x8b not really gzip"),
         "6": ("ok", b"h"),
     }
+
+
+def test_jobs_read_a_uri_store_like_a_table_store(spark, tmp_path):
+    from blobcatalog.plans.manifest import import_manifest
+
+    images, objects = _tables(spark, "odd")
+    root = tmp_path / "bucket"
+    root.mkdir()
+    for r in objects.collect():
+        if "/" in r.object_key or r.object_key in (".", ".."):
+            continue
+        (root / r.object_key).write_bytes(bytes(r.content))
+    uri = f"file://{root}"
+    via_uri = q.import_payloads(images, uri)
+    via_table = q.import_payloads(images, objects)
+    assert via_uri.exceptAll(via_table).count() == 0 and via_table.exceptAll(via_uri).count() == 0
+    a = str(tmp_path / "a")
+    b = str(tmp_path / "b")
+    q.export_payloads(images, uri, a)
+    q.export_payloads(images, objects, b)
+    assert sorted(r.value for r in spark.read.text(a).collect()) == sorted(r.value for r in spark.read.text(b).collect())
+    lines = spark.read.parquet(f"{data_dir('odd')}/manifest_lines.parquet")
+    m1 = import_manifest(lines, uri)
+    m2 = import_manifest(lines, objects)
+    assert m1.exceptAll(m2).count() == 0 and m2.exceptAll(m1).count() == 0
