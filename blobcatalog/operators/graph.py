@@ -6,8 +6,10 @@ item; instead labels propagate over the bipartite (node, item) edges: each round
 takes the smallest label of its nodes and each node the smallest label of its items.  Both
 steps are partial aggregates, and the joins split hot nodes and items across tasks.  Labels
 are checkpointed every round to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor recompute only the current round.  The result -- the smallest node id
-of each component -- does not depend on the number of rounds.
+lets a lost executor recompute only the current round.  Each round also lets a node take
+its label's label (pointer jumping), so long chains settle in logarithmically many rounds.
+The result -- the smallest node id of each component -- does not depend on the number of
+rounds.
 """
 
 from __future__ import annotations
@@ -40,11 +42,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
             .groupBy(item).agg(F.min("label").alias("label"))
         node_label = salted_join(links, item_label, item, how="inner", salt_by=node, hot=hot_items, **skew) \
             .groupBy(node).agg(F.min("label").alias("new_label"))
-        updated = labels.join(node_label, node, "left").select(
+        proposed = labels.join(node_label, node, "left").select(
             node,
             F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+            F.col("label").alias("_old"),
+        )
+        # Pointer jumping: a node may take its label's own label, which halves the length
+        # of label chains each round (labels are node ids of the same component).
+        grand = proposed.select(F.col(node).alias("label"), F.col("label").alias("_grand"))
+        jumped = salted_join(proposed, grand, "label", how="left", salt_by=node, **skew)
+        updated = jumped.select(
+            node,
+            F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
+            F.col("_old"),
+        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -233,3 +233,55 @@ WRITER_DAILY_ACTIVITY_SQL = """
 SELECT writer, CAST(cell_ts AS DATE) AS day, count(DISTINCT put_seq) AS n_puts, count(DISTINCT row_key) AS n_rows
 FROM cell_puts GROUP BY 1, 2
 """
+
+
+def log_changes(images: DataFrame, puts: DataFrame) -> DataFrame:
+    """Every catalog cell that applying the write log changes, with old and new value.
+
+    One row per (row_key, column) whose value after applying the log differs from before
+    (NULL compared as a value); values are text, sizes as decimal digits.  change is
+    'inserted' for keys not yet in the catalog, else 'overwritten'.  Quarantined size values
+    write nothing and so change nothing.
+    """
+    updates, _ = cell_updates(latest_cell_values(puts))
+    cols = list(CELL_NAME_TO_COLUMN.values())
+    stack = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ]))
+    new = updates.select(ROW_KEY, stack.alias("c")).select(ROW_KEY, "c.column_name", F.col("c.value").alias("new_value")) \
+        .where(F.col("new_value").isNotNull())
+    old = images.select(ROW_KEY, *cols, F.lit(True).alias("_in_catalog")).select(
+        ROW_KEY, "_in_catalog", stack.alias("c")
+    ).select(ROW_KEY, "_in_catalog", "c.column_name", F.col("c.value").alias("old_value"))
+    joined = new.join(old, [ROW_KEY, "column_name"], "left")
+    return joined.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        ROW_KEY, "column_name", "old_value", "new_value",
+        F.when(F.col("_in_catalog"), F.lit("overwritten")).otherwise(F.lit("inserted")).alias("change"),
+    )
+
+
+def put_log_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying the write log changes in the catalog: each changed cell, old and new value."""
+    return log_changes(read_table(spark, data_dir, "images"), read_table(spark, data_dir, "cell_puts"))
+
+
+PUT_LOG_CHANGE_LOG_SQL = f"""
+WITH latest AS ({PUT_LOG_COLLAPSE_SQL}),
+new AS (
+  SELECT row_key, CASE column_name WHEN 'meta:size' THEN 'meta_size' WHEN 'meta:mimetype' THEN 'meta_mimetype'
+                  WHEN 'meta:type' THEN 'meta_type' WHEN 'meta:ads_id' THEN 'meta_ads_id' ELSE 'meta_location' END AS column_name,
+         CASE WHEN column_name = 'meta:size' THEN CAST(TRY_CAST(value AS BIGINT) AS VARCHAR) ELSE value END AS new_value
+  FROM latest
+  WHERE column_name IN ('meta:size', 'meta:mimetype', 'meta:type', 'meta:ads_id', 'meta:location')
+    AND (column_name <> 'meta:size' OR (regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL))),
+old AS (
+  SELECT row_key, 'meta_size' AS column_name, CAST(meta_size AS VARCHAR) AS old_value FROM images
+  UNION ALL SELECT row_key, 'meta_mimetype', meta_mimetype FROM images
+  UNION ALL SELECT row_key, 'meta_type', meta_type FROM images
+  UNION ALL SELECT row_key, 'meta_ads_id', meta_ads_id FROM images
+  UNION ALL SELECT row_key, 'meta_location', meta_location FROM images)
+SELECT n.row_key, n.column_name, o.old_value, n.new_value,
+       CASE WHEN n.row_key IN (SELECT row_key FROM images) THEN 'overwritten' ELSE 'inserted' END AS change
+FROM new n LEFT JOIN old o ON n.row_key = o.row_key AND n.column_name = o.column_name
+WHERE o.old_value IS DISTINCT FROM n.new_value
+"""

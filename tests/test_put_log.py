@@ -14,6 +14,7 @@ CASES = [
     (q.late_put_report, q.LATE_PUT_REPORT_SQL),
     (q.put_conflicts, q.PUT_CONFLICTS_SQL),
     (q.writer_daily_activity, q.WRITER_DAILY_ACTIVITY_SQL),
+    (q.put_log_change_log, q.PUT_LOG_CHANGE_LOG_SQL),
 ]
 
 
@@ -54,3 +55,19 @@ def test_apply_twice_gives_the_same_snapshot(spark):
     once = q.apply_put_log(images, puts)
     twice = q.apply_put_log(once, puts)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_change_log_lists_exactly_the_cells_apply_changes(spark):
+    d = data_dir("sf0.01")
+    images = spark.read.parquet(f"{d}/images.parquet")
+    puts = spark.read.parquet(f"{d}/cell_puts.parquet")
+    applied = {r.row_key: r for r in q.apply_put_log(images, puts).collect()}
+    before = {r.row_key: r for r in images.collect()}
+    changed = set()
+    for k, row in applied.items():
+        for c in ("meta_location", "meta_mimetype", "meta_ads_id", "meta_type", "meta_size"):
+            old = before[k][c] if k in before else None
+            if old != row[c]:
+                changed.add((k, c))
+    got = {(r.row_key, r.column_name) for r in q.log_changes(images, puts).collect()}
+    assert got == changed
