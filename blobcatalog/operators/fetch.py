@@ -61,10 +61,18 @@ def fetch_objects(rows: DataFrame, store, *, key: str = "object_key", **options)
     `num_partitions` and `max_batch_bytes`).
     """
     if isinstance(store, str):
-        fetched = fetch_from_uri(rows, store, key=key, **options)
-        return fetched.withColumn("found", F.col("status").isin(OK, ZERO_BYTES)).withColumn(
-            "n_bytes", F.octet_length("content").cast("bigint")
+        uri_options = {k: options.pop(k) for k in ("num_partitions", "max_batch_bytes") if k in options}
+        # Fetch every distinct key once -- a placeholder named by millions of rows is read
+        # once, not once per row -- then attach the objects with the skew-safe join.
+        keys = rows.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+        objects = fetch_from_uri(keys, store, key=key, **uri_options).select(
+            F.col(key), "content", F.col("status").alias("_uri_status")
         )
+        joined = salted_join(rows, objects, key, how="left", **options)
+        status = F.coalesce(F.col("_uri_status"), F.lit(SERVICE_ERROR))
+        return joined.withColumn("status", status).drop("_uri_status").withColumn(
+            "found", F.col("status").isin(OK, ZERO_BYTES)
+        ).withColumn("n_bytes", F.octet_length("content").cast("bigint"))
     joined = lookup_objects(rows, store, key=key, with_content=True, **options)
     return joined.withColumn("status", fetch_status(F.col("found"), F.col("n_bytes")))
 

@@ -63,7 +63,7 @@ def import_manifest(lines: DataFrame, store) -> DataFrame:
     """
     parsed = parse_manifest(lines).where(F.col("status") == "ok").withColumn(LINE_ID, F.monotonically_increasing_id())
     if isinstance(store, str):
-        fetched = fetch_objects(parsed.drop("status"), store).where(F.col("found"))
+        fetched = fetch_objects(parsed.drop("status"), store, salt_by=LINE_ID).where(F.col("found"))
     else:
         fetched = lookup_objects(parsed, store, how="inner", salt_by=LINE_ID)
     return fetched.select("date_time", "object_key", "content")
