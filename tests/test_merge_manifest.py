@@ -24,6 +24,7 @@ def test_matches_sql(spark, query, sql, folder):
 
 
 def test_manifest_edge_lines(spark):
+    # Made-up manifest lines for the test, one per parsing case.
     lines = spark.createDataFrame(
         [("s3://b/a.jpg,2015-01-01",), (",s3://b/b.png,,2015-01-02,extra",), ("s3://b/,2015-01-03",),
          ("s3://b/zero",), ("",), (",,",), ("x/ ,d",), ('"s3://b/q.jpg",d\r',)],

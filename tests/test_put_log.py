@@ -32,6 +32,7 @@ def _puts(spark, rows):
 
 def test_late_put_loses_and_copies_do_not_matter(spark):
     t = lambda h: dt.datetime(2015, 1, 1, h, tzinfo=dt.timezone.utc)
+    # Made-up puts for the test.
     puts = _puts(spark, [
         ("k", "meta:type", "new", t(5), 1, "a"),
         ("k", "meta:type", "old", t(1), 2, "a"),  # arrives later with an older time
