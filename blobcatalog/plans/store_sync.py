@@ -475,21 +475,23 @@ JOIN bucket_objects o ON i.k = o.object_key WHERE {_NONBLANK} AND i.image_orig <
 def unicode_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose object key misses the store only because of its Unicode normalization form.
 
-    Only keys with a non-ASCII character can change under NFC, so only those rows and
-    objects go through the (vectorized) normalization helper.
+    Only rows whose key matches no object exactly are normalized.  Pure-ASCII text is
+    already in NFC, so on the store side only keys with a non-ASCII character go through the
+    (vectorized) normalization helper; every store key still takes part in the join, since a
+    non-ASCII row key may normalize to an ASCII one.
     """
     images = read_table(spark, data_dir, "images")
     objects = read_table(spark, data_dir, "bucket_objects")
-    non_ascii = r"[^\x00-\x7F]"
+    non_ascii = F.col("object_key").rlike(r"[^\x00-\x7F]")
     rows = resolve_object_keys(images, "non_blank")
     missing = salted_join(rows, objects.select("object_key"), "object_key", how="left_anti")
-    candidates = missing.where(F.col("object_key").rlike(non_ascii)).withColumn("_nfc", nfc("object_key"))
+    candidates = missing.withColumn("_nfc", F.when(non_ascii, nfc("object_key")).otherwise(F.col("object_key")))
     store = (
-        objects.select(F.col("object_key").alias("store_key")).where(F.col("store_key").rlike(non_ascii))
-        .withColumn("_nfc", nfc("store_key"))
-        .groupBy("_nfc").agg(F.min("store_key").alias("store_key"))
+        objects.select("object_key")
+        .withColumn("_nfc", F.when(non_ascii, nfc("object_key")).otherwise(F.col("object_key")))
+        .groupBy("_nfc").agg(F.min("object_key").alias("store_key"))
     )
-    return candidates.join(store, "_nfc", "inner").select(ROW_KEY, "object_key", "store_key")
+    return salted_join(candidates, store, "_nfc", how="inner").select(ROW_KEY, "object_key", "store_key")
 
 
 UNICODE_KEY_MISMATCH_SQL = f"""

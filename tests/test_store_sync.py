@@ -145,3 +145,20 @@ def test_jobs_read_a_uri_store_like_a_table_store(spark, tmp_path):
     m1 = import_manifest(lines, uri)
     m2 = import_manifest(lines, objects)
     assert m1.exceptAll(m2).count() == 0 and m2.exceptAll(m1).count() == 0
+
+
+def test_unicode_mismatch_finds_keys_that_normalize_to_ascii(spark):
+    from blobcatalog.plans.store_sync import unicode_key_mismatch
+    import os
+
+    # Made-up tables: the row names a key spelled with KELVIN SIGN, whose NFC form is ASCII 'K'.
+    d = os.path.join(str(spark.conf.get("spark.checkpoint.dir")), "unicode-case")
+    spark.createDataFrame(
+        [("1", None, "s3://b/K.jpg", None, None, None, None), ("2", None, "s3://b/é.jpg", None, None, None, None)],
+        "row_key string, image_orig binary, meta_location string, meta_mimetype string, meta_ads_id string, "
+        "meta_type string, meta_size bigint",
+    ).write.mode("overwrite").parquet(f"{d}/images.parquet")
+    spark.createDataFrame([("K.jpg", b"x"), ("é.jpg", b"y")], "object_key string, content binary") \
+        .write.mode("overwrite").parquet(f"{d}/bucket_objects.parquet")
+    got = sorted((r.row_key, r.store_key) for r in unicode_key_mismatch(spark, d).collect())
+    assert got == [("1", "K.jpg"), ("2", "é.jpg")]
