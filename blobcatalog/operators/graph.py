@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blobcatalog.operators.counters import counts, observed
 from blobcatalog.operators.skew import hot_keys, salted_join
 from blobcatalog.sources.storage import work_root
 
@@ -48,16 +49,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
             F.col("label").alias("_old"),
         )
         # Pointer jumping: a node may take its label's own label, which halves the length
-        # of label chains each round (labels are node ids of the same component).
+        # of label chains each round (labels are node ids of the same component).  The
+        # lookup side holds one row per node; a label shared by a huge component is a hot
+        # key on the probe side only, which adaptive execution splits at run time.
         grand = proposed.select(F.col(node).alias("label"), F.col("label").alias("_grand"))
-        jumped = salted_join(proposed, grand, "label", how="left", salt_by=node, **skew)
-        updated = jumped.select(
+        updated = proposed.join(grand, "label", "left").select(
             node,
             F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
             F.col("_old"),
-        ).withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        )
+        updated, obs = observed(updated, "components", changed=F.col("label") < F.col("_old"))
+        labels = updated.drop("_old").checkpoint(eager=True)
+        if counts(obs)["changed"] == 0:
             return labels.select(node, F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
