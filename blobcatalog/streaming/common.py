@@ -36,8 +36,40 @@ def run_until_caught_up(writer, checkpoint: str):
     return query
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batch attempts of a table (empty when none has been written)."""
+def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """One committed attempt folder per batch id (the first by name), in batch order.
+
+    A batch replayed after a restart may have committed a second attempt; taking one per
+    batch id keeps each batch's rows exactly once.
+    """
+    from blobcatalog.sources.storage import committed, path_exists
+
+    if not path_exists(spark, table_dir):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, str] = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith("batch="):
+            continue
+        path = status.getPath().toString()
+        batch = name.split("-", 1)[0]
+        if committed(spark, path) and (batch not in chosen or path < chosen[batch]):
+            chosen[batch] = path
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema, *, one_attempt_per_batch: bool = False) -> DataFrame:
+    """Committed batch attempts of a table (empty when none has been written).
+
+    With `one_attempt_per_batch` only one attempt of each batch id is read, for tables whose
+    readers need each batch's rows exactly once (appended rows, not sets or maxima).
+    """
+    if one_attempt_per_batch:
+        paths = committed_batches(spark, table_dir)
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(f"{table_dir}/batch=*")
     except Exception as exc:  # no batch written yet

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blobcatalog.operators.collapse import latest_cell_values
+from blobcatalog.operators.fetch import fetch_objects, lookup_objects
 from blobcatalog.operators.selection import ad_pairs
 from blobcatalog.plans.ad_index import group_pairs, index_pairs
 from blobcatalog.plans import ad_index as _ad_index
@@ -142,20 +143,49 @@ FROM cell_puts GROUP BY 1, 2
 
 # ------------------------------------------------------------------ manifest import
 
-def stream_manifest_import(spark: SparkSession, data_dir: str, out_dir: str, objects: DataFrame,
-                           max_files_per_trigger: int | None = None):
+IMPORT_SCHEMA = T.StructType([
+    T.StructField("date_time", T.StringType()), T.StructField("object_key", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def stream_manifest_import(spark: SparkSession, data_dir: str, out_dir: str, store,
+                           max_files_per_trigger: int | None = None, broadcast_keys_limit: int = 100_000):
     """Import objects listed by manifest lines arriving as a stream into `out_dir/rows`.
 
-    The Parquet file sink commits each batch through its own log, so a restart neither
-    loses nor repeats a line's row; repeated lines still give repeated rows.
+    Each micro-batch first looks up only the keys it names: when the batch names at most
+    `broadcast_keys_limit` distinct keys (counted on the batch), those keys are broadcast
+    into a scan of the store, so the store is filtered where it lies instead of being
+    shuffled for every batch; larger batches use the skew-safe join.  A URI store is read
+    directly.  Every batch is written to its own attempt folder and readers take one
+    committed attempt per batch, so a restart neither loses nor repeats a line's row;
+    repeated lines still give repeated rows.
     """
     lines = table_stream(spark, data_dir, "manifest_lines", max_files_per_trigger)
-    ok = parse_manifest(lines).where(F.col("status") == "ok")
-    fetched = ok.join(objects.select("object_key", "content"), "object_key", "inner").select(
-        "date_time", "object_key", "content"
-    )
-    writer = fetched.writeStream.format("parquet").option("path", f"{out_dir}/rows")
-    run_until_caught_up(writer, f"{out_dir}/_checkpoint")
+    ok = parse_manifest(lines).where(F.col("status") == "ok").drop("status")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn(_manifest.LINE_ID, F.monotonically_increasing_id()).persist()
+        try:
+            if isinstance(store, str):
+                rows = fetch_objects(batch, store, salt_by=_manifest.LINE_ID).where(F.col("found"))
+            else:
+                keys = batch.select("object_key").distinct()
+                if keys.count() <= broadcast_keys_limit:
+                    needed = store.join(F.broadcast(keys), "object_key", "left_semi")
+                else:
+                    needed = store
+                rows = lookup_objects(batch, needed, how="inner", salt_by=_manifest.LINE_ID)
+            write_batch(rows.select("date_time", "object_key", "content"), f"{out_dir}/rows", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(ok.writeStream.foreachBatch(each_batch), f"{out_dir}/_checkpoint")
+
+
+def streamed_imports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows imported so far, each batch's rows exactly once."""
+    return read_batches(spark, f"{out_dir}/rows", IMPORT_SCHEMA, one_attempt_per_batch=True)
 
 
 def manifest_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +193,7 @@ def manifest_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = read_table(spark, data_dir, "bucket_objects")
     out = new_work_dir(spark, "manifest_stream")
     stream_manifest_import(spark, data_dir, out, objects)
-    return spark.read.parquet(f"{out}/rows")
+    return streamed_imports(spark, out)
 
 
 # Once the whole input has arrived, each stream's result equals its batch form.

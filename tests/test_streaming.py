@@ -52,3 +52,18 @@ def test_restart_adds_new_files_without_doubling(spark, tmp_path):
     assert rows_of_spark(s.streamed_cells(spark, out + "-cells")) == rows_of_spark(
         put_log.latest_cell_values(puts)
     )
+
+
+def test_manifest_stream_in_several_batches_equals_batch_import(spark, tmp_path):
+    src = data_dir("sf0.01")
+    stage = tmp_path / "data"
+    stage.mkdir()
+    _split_copy(spark, src, str(stage), "manifest_lines", 4)
+    objects = spark.read.parquet(os.path.join(src, "bucket_objects.parquet"))
+    out = str(tmp_path / "out")
+    s.stream_manifest_import(spark, str(stage), out, objects, max_files_per_trigger=1, broadcast_keys_limit=5)
+    s.stream_manifest_import(spark, str(stage), out, objects, max_files_per_trigger=1)
+    got = rows_of_spark(s.streamed_imports(spark, out))
+    lines = spark.read.parquet(os.path.join(src, "manifest_lines.parquet"))
+    want = rows_of_spark(manifest.import_manifest(lines, objects), ["date_time", "object_key", "content"])
+    assert got == want
