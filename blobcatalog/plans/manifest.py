@@ -69,15 +69,21 @@ def import_manifest(lines: DataFrame, store) -> DataFrame:
     return fetched.select("date_time", "object_key", "content")
 
 
-def run_manifest_import(lines: DataFrame, objects: DataFrame, out_path: str, quarantine_path: str) -> JobRun:
-    """Write fetched objects and the quarantined lines; count lines, fetches, found and not found."""
+def run_manifest_import(lines: DataFrame, store, out_path: str, quarantine_path: str) -> JobRun:
+    """Write fetched objects and the quarantined lines; count lines, fetches, found and not found.
+
+    `store` is a table store `(object_key, content)` or the root URI of an object store.
+    """
     parsed, line_obs = observed(parse_manifest(lines), "scan", attempts=True,
                                 malformed=F.col("status") == "malformed", no_key=F.col("status") == "no_key")
     parsed.where(F.col("status") != "ok").select("value", "status").write.mode("errorifexists").parquet(quarantine_path)
-    ok = parse_manifest(lines).where(F.col("status") == "ok").withColumn(LINE_ID, F.monotonically_increasing_id())
-    fetched = lookup_objects(ok, objects, how="left", salt_by=LINE_ID)
+    ok = parse_manifest(lines).where(F.col("status") == "ok").drop("status") \
+        .withColumn(LINE_ID, F.monotonically_increasing_id())
+    fetched = fetch_objects(ok, store, salt_by=LINE_ID)
     fetched, fetch_obs = observed(fetched, "fetch", attempts=True, image_success=F.col("found"),
-                                  service_error=~F.col("found"))
+                                  service_error=F.col("status") == "service_error",
+                                  client_error=F.col("status") == "client_error",
+                                  read_error=F.col("status") == "read_error")
     fetched.where(F.col("found")).select("date_time", "object_key", "content").write.mode("errorifexists").parquet(out_path)
     return JobRun(out_path, {"scan": counts(line_obs), "fetch": counts(fetch_obs)})
 

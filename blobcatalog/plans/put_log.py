@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blobcatalog.functions.text import is_decimal
 from blobcatalog.operators.collapse import latest_cell_values
+from blobcatalog.operators.counters import counts, observed
 from blobcatalog.operators.ranking import PRIOR_MAX, segmented_scan
 from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
@@ -138,11 +139,21 @@ def apply_put_log(images: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def run_put_log_apply(images: DataFrame, puts: DataFrame, out_path: str, quarantine_path: str | None = None) -> JobRun:
-    updates, quarantine = cell_updates(latest_cell_values(puts))
-    write_snapshot(upsert_columns(images, updates), out_path)
+    """Write the catalog with the log applied (and the quarantined size values, if asked).
+
+    Counts: puts read, rows with updates, rows written.
+    """
+    read, read_obs = observed(puts, "log", puts_read=True)
+    updates, quarantine = cell_updates(latest_cell_values(read))
+    updates, upd_obs = observed(updates, "apply", rows_updated=True)
+    snapshot, write_obs = observed(upsert_columns(images, updates), "write", rows_written=True)
+    write_snapshot(snapshot, out_path)
+    stages = {"log": counts(read_obs), "apply": counts(upd_obs), "write": counts(write_obs)}
     if quarantine_path:
+        quarantine, q_obs = observed(quarantine, "quarantine", bad_size=True)
         quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    return JobRun(out_path)
+        stages["quarantine"] = counts(q_obs)
+    return JobRun(out_path, stages)
 
 
 def put_log_apply(spark: SparkSession, data_dir: str) -> DataFrame:
