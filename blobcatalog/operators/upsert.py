@@ -47,12 +47,3 @@ def upsert_columns(target: DataFrame, updates: DataFrame, key: str = ROW_KEY) ->
         ]
     )
     return kept.unionByName(inserted)
-
-
-def upsert_outcomes(target: DataFrame, updates: DataFrame, key: str = ROW_KEY) -> DataFrame:
-    """Per update row: whether it overwrites an existing key or inserts a new one."""
-    existing = target.select(key).withColumn("_exists", F.lit(True))
-    return updates.join(existing, key, "left").select(
-        *updates.columns,
-        F.when(F.col("_exists"), F.lit("overwritten")).otherwise(F.lit("inserted")).alias("change"),
-    )

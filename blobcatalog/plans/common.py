@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from blobcatalog.operators.counters import job_counters
-from blobcatalog.sources.storage import new_work_dir, write_snapshot
 from blobcatalog.sources.tables import read_table
 
 
@@ -25,10 +24,3 @@ class JobRun:
 def tables(spark: SparkSession, data_dir: str, *names: str):
     """Read several tables of a data folder lazily."""
     return [read_table(spark, data_dir, n) for n in names]
-
-
-def written_snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as a new snapshot in the work folder and return it read back."""
-    path = new_work_dir(spark, name)
-    write_snapshot(df, path)
-    return spark.read.parquet(path)

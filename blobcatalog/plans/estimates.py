@@ -23,9 +23,6 @@ def distinct_ads_estimate(spark: SparkSession, data_dir: str, rsd: float = 0.005
     )
 
 
-DISTINCT_ADS_ESTIMATE_SQL = "SELECT CAST(count(DISTINCT meta_ads_id) AS DOUBLE) AS n_ads FROM images WHERE length(meta_ads_id) > 0"
-
-
 def payload_size_quantiles(spark: SparkSession, data_dir: str, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of present payload sizes (rank error at most N / accuracy)."""
     images = read_table(spark, data_dir, "images", [IMAGE_ORIG])

@@ -64,13 +64,17 @@ def validate_puts(puts: DataFrame) -> DataFrame:
 def run_put_validation(puts: DataFrame, valid_path: str, quarantine_path: str) -> JobRun:
     """Write valid puts to one table and the others, with their status, to a quarantine table.
 
-    The status is computed once into a checkpoint-free split: both writes read the
-    deduplicated log, which is cheap next to the shuffle; the written tables are disjoint.
+    Each write deduplicates the log itself and keeps one status, so every put lands in
+    exactly one of the two tables.  Counts: valid and quarantined puts.
     """
     checked = validate_puts(puts)
-    checked.where(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(valid_path)
-    checked.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_path)
-    return JobRun(valid_path)
+    valid, valid_obs = observed(checked.where(F.col("status") == "ok").drop("status"), "valid", puts=True)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    held, held_obs = observed(checked.where(F.col("status") != "ok"), "quarantine", puts=True,
+                              bad_size=F.col("status") == "bad_size",
+                              unknown_column=F.col("status") == "unknown_column")
+    held.write.mode("errorifexists").parquet(quarantine_path)
+    return JobRun(valid_path, {"valid": counts(valid_obs), "quarantine": counts(held_obs)})
 
 
 def put_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blobcatalog.functions.keys import object_key
 from blobcatalog.functions.payload import base64_line, byte_length, payload_present

@@ -72,3 +72,12 @@ def test_custom_analyzer_backfill_matches_signature_default(spark):
     by_analyzer = q.backfill_mimetype(images, q.SignatureAnalyzer)
     by_default = q.backfill_mimetype(images)
     assert by_analyzer.exceptAll(by_default).count() == 0 and by_default.exceptAll(by_analyzer).count() == 0
+
+
+def test_size_updates_upserted_equal_the_backfill(spark):
+    from blobcatalog.operators.upsert import upsert_columns
+
+    images = spark.read.parquet(f"{data_dir('odd')}/images.parquet")
+    via_updates = upsert_columns(images, q.size_updates(images))
+    direct = q.backfill_size(images)
+    assert via_updates.exceptAll(direct).count() == 0 and direct.exceptAll(via_updates).count() == 0

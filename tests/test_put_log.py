@@ -72,3 +72,14 @@ def test_change_log_lists_exactly_the_cells_apply_changes(spark):
                 changed.add((k, c))
     got = {(r.row_key, r.column_name) for r in q.log_changes(images, puts).collect()}
     assert got == changed
+
+
+def test_validation_splits_valid_and_quarantined_puts(spark, tmp_path):
+    puts = spark.read.parquet(f"{data_dir('odd')}/cell_puts.parquet")
+    q.run_put_validation(puts, str(tmp_path / "ok"), str(tmp_path / "bad"))
+    ok = spark.read.parquet(str(tmp_path / "ok"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    statuses = {r.put_seq: r.status for r in q.validate_puts(puts).collect()}
+    assert {r.put_seq for r in ok.collect()} == {k for k, v in statuses.items() if v == "ok"}
+    assert {(r.put_seq, r.status) for r in bad.collect()} == {(k, v) for k, v in statuses.items() if v != "ok"}
+    assert ok.count() + bad.count() == len(statuses)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from blobcatalog.operators.graph import connected_components
 from blobcatalog.plans import sharing as q

@@ -162,3 +162,11 @@ def test_unicode_mismatch_finds_keys_that_normalize_to_ascii(spark):
         .write.mode("overwrite").parquet(f"{d}/bucket_objects.parquet")
     got = sorted((r.row_key, r.store_key) for r in unicode_key_mismatch(spark, d).collect())
     assert got == [("1", "K.jpg"), ("2", "é.jpg")]
+
+
+def test_unreachable_store_is_a_client_error(spark):
+    from blobcatalog.operators.fetch import fetch_from_uri
+
+    rows = spark.createDataFrame([("1", "a.jpg")], "row_key string, object_key string")
+    got = [(r.status, r.content) for r in fetch_from_uri(rows, "nosuchscheme://bucket").collect()]
+    assert got == [("client_error", None)]
