@@ -29,16 +29,21 @@ def _hash_params(n: int, seed: int = 12345):
     return rng.integers(1, _PRIME, n, dtype=np.int64), rng.integers(0, _PRIME, n, dtype=np.int64)
 
 
-def _signature(payload: bytes, a: np.ndarray, b: np.ndarray, skip: int) -> list[int]:
+def _signature(payload: bytes, a: np.ndarray, b: np.ndarray, skip: int, chunk: int = 1 << 16) -> list[int]:
     data = np.frombuffer(payload, dtype=np.uint8)[skip:]
     if data.size < 4:
         data = np.pad(data, (0, 4 - data.size))
     grams = (data[:-3].astype(np.uint64) << 24) | (data[1:-2].astype(np.uint64) << 16) \
         | (data[2:-1].astype(np.uint64) << 8) | data[3:].astype(np.uint64)
-    grams = np.unique(grams)
-    # Multiply-shift hashing on 32-bit values, one row per hash function.
-    hashed = (a[:, None].astype(np.uint64) * grams[None, :] + b[:, None].astype(np.uint64)) >> np.uint64(29)
-    return hashed.min(axis=1).astype(np.int64).tolist()
+    # Repeated 4-grams need no removal: they cannot change a minimum.
+    # Multiply-shift hashing (mod 2**64), one row per hash function; grams are taken in
+    # chunks so a megabyte payload never builds a hashes-by-grams matrix in one piece.
+    au, bu = a.astype(np.uint64)[:, None], b.astype(np.uint64)[:, None]
+    best = np.full(a.shape[0], np.iinfo(np.uint64).max, dtype=np.uint64)
+    for start in range(0, grams.size, chunk):
+        part = grams[None, start:start + chunk]
+        best = np.minimum(best, ((au * part + bu) >> np.uint64(29)).min(axis=1))
+    return best.astype(np.int64).tolist()
 
 
 def minhash_column(column, n_hashes: int, skip: int):
