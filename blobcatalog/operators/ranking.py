@@ -74,7 +74,6 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
     group_cols, order_cols = list(group_cols), list(order_cols)
     spark = df.sparkSession
     work_root(spark)
-    parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     is_ts = False
     staged = df.withColumn(_G, _group_key(group_cols))
     if value_col is not None:
@@ -83,11 +82,11 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
         staged = staged.withColumn(_V, F.unix_micros(value_col) if is_ts else F.col(value_col).cast("bigint"))
     else:
         staged = staged.withColumn(_V, F.lit(None).cast("bigint"))
-    sorted_df = (
-        staged.repartitionByRange(parts, _G, *order_cols)
-        .sortWithinPartitions(_G, *order_cols)
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count the range exchange uses the session's shuffle partitions,
+    # which adaptive execution may coalesce to fit the data.
+    ranged = (staged.repartitionByRange(num_partitions, _G, *order_cols) if num_partitions
+              else staged.repartitionByRange(_G, *order_cols))
+    sorted_df = ranged.sortWithinPartitions(_G, *order_cols).checkpoint(eager=True)
 
     per_group = sorted_df.groupBy(F.spark_partition_id().alias(_PID), _G).agg(
         F.count(F.lit(1)).alias("n"), F.max(_V).alias("mx")
