@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around.  Payload rows can be megabytes, so columnar and
 # Arrow batches are kept to a few hundred rows; adaptive execution coalesces small shuffle
 # partitions, splits skewed join partitions and turns small join sides into broadcasts at
-# run time; times are computed in UTC.
+# run time; times are computed in UTC.  Streaming state (latest cells, seen put ids) can
+# outgrow memory, so it is kept in RocksDB on local disk and checkpointed to shared storage.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
