@@ -15,6 +15,7 @@ from blobcatalog.operators.counters import count_outcomes, counts, observed
 from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
 from blobcatalog.schema import META_LOCATION, META_MIMETYPE, META_ADS_ID, ROW_KEY
+from blobcatalog.sources.families import read_families, read_family, write_families, write_meta_snapshot
 from blobcatalog.sources.storage import new_work_dir, write_snapshot
 from blobcatalog.sources.tables import read_table
 
@@ -137,3 +138,24 @@ FROM (SELECT row_key, meta_mimetype FROM scrape_metadata WHERE length(meta_mimet
 LEFT JOIN images i ON s.row_key = i.row_key
 WHERE i.meta_mimetype IS DISTINCT FROM s.meta_mimetype
 """
+
+
+def catalog_family_merge(spark: SparkSession, data_dir: str, column: str = META_MIMETYPE) -> DataFrame:
+    """The MIME-type merge run on a per-family copy of the catalog, payloads untouched.
+
+    The catalog is stored once as separate metadata and payload datasets; the merge then
+    reads and rewrites only the metadata dataset, and the new snapshot reuses the payload
+    dataset as it is.  Reassembled, the result equals the single-table merge.
+    """
+    images = read_table(spark, data_dir, "images")
+    source = read_table(spark, data_dir, "scrape_metadata")
+    base = new_work_dir(spark, "families")
+    paths = write_families(images, base)
+    meta = read_family(spark, base, "meta")
+    merged_meta = upsert_columns(meta, column_writes(source, column))
+    out = new_work_dir(spark, "families-merged")
+    write_meta_snapshot(merged_meta, paths["image"], out)
+    return read_families(spark, out)
+
+
+CATALOG_FAMILY_MERGE_SQL = METADATA_COLUMN_MERGE_SQL
