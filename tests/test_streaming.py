@@ -67,3 +67,26 @@ def test_manifest_stream_in_several_batches_equals_batch_import(spark, tmp_path)
     lines = spark.read.parquet(os.path.join(src, "manifest_lines.parquet"))
     want = rows_of_spark(manifest.import_manifest(lines, objects), ["date_time", "object_key", "content"])
     assert got == want
+
+
+def test_ad_index_stream_restart_equals_batch_build(spark, tmp_path):
+    src = data_dir("sf0.01")
+    stage = tmp_path / "data"
+    stage.mkdir()
+    images = spark.read.parquet(os.path.join(src, "images.parquet"))
+    existing = spark.read.parquet(os.path.join(src, "ads_index.parquet"))
+    first, second = images.randomSplit([0.6, 0.4], seed=5)
+    first.repartition(3).write.parquet(str(stage / "images.parquet"))
+    out = str(tmp_path / "idx")
+    s.stream_ad_index(spark, str(stage), out, existing, max_files_per_trigger=1)
+    # The rest of the catalog arrives after a stop; the stream resumes from its checkpoint.
+    second.repartition(2).write.mode("append").parquet(str(stage / "images.parquet"))
+    s.stream_ad_index(spark, str(stage), out, existing, max_files_per_trigger=1)
+    got = rows_of_spark(s.streamed_ad_index(spark, out, existing))
+    want = rows_of_spark(ad_index.build_inverted_index(images, existing), ["ads_id", "image_ids"])
+    assert got == want
+    # The index table written after the last batch is the whole index as well.
+    from blobcatalog.streaming.common import committed_batches
+
+    last = committed_batches(spark, f"{out}/index")[-1]
+    assert rows_of_spark(spark.read.parquet(last), ["ads_id", "image_ids"]) == want
