@@ -55,7 +55,7 @@ def run_index_build(images: DataFrame, existing: DataFrame | None, out_path: str
         ads_id_missing=~non_empty(META_ADS_ID),
     )
     pairs = scanned.where(non_empty(META_ADS_ID)).select(F.col(META_ADS_ID).alias("ads_id"), ROW_KEY)
-    pairs, write_obs = observed(pairs, "write", hbase_put=True)
+    pairs, write_obs = observed(pairs, "write", pairs_written=True)
     if existing is not None:
         pairs = index_pairs(existing).unionByName(pairs)
     group_pairs(pairs).write.mode("errorifexists").parquet(out_path)

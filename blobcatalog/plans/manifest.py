@@ -80,7 +80,7 @@ def run_manifest_import(lines: DataFrame, store, out_path: str, quarantine_path:
     ok = parse_manifest(lines).where(F.col("status") == "ok").drop("status") \
         .withColumn(LINE_ID, F.monotonically_increasing_id())
     fetched = fetch_objects(ok, store, salt_by=LINE_ID)
-    fetched, fetch_obs = observed(fetched, "fetch", attempts=True, image_success=F.col("found"),
+    fetched, fetch_obs = observed(fetched, "fetch", attempts=True, objects_fetched=F.col("found"),
                                   service_error=F.col("status") == "service_error",
                                   client_error=F.col("status") == "client_error",
                                   read_error=F.col("status") == "read_error")

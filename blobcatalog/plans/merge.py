@@ -40,7 +40,7 @@ def run_merge_column(source: DataFrame, target: DataFrame, out_path: str, column
     """Write the merged snapshot; count source rows scanned, values copied and missing, rows written."""
     scanned, scan_obs = observed(
         source.where(any_not_null(_source_meta(source))), "scan",
-        attempts=True, image_success=non_empty(column), mimetype_missing=~non_empty(column),
+        attempts=True, values_copied=non_empty(column), values_missing=~non_empty(column),
     )
     merged, write_obs = observed(upsert_columns(target, column_writes(scanned, column)), "write", rows_written=True)
     write_snapshot(merged, out_path)

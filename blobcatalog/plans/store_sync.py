@@ -81,7 +81,7 @@ def run_payload_import(images: DataFrame, store, out_path: str, **options) -> Jo
     if isinstance(store, str):
         candidates = resolve_object_keys(images, "non_empty")
         fetched, obs = observed(fetch_objects(candidates, store, **options), "import",
-                                fetches=True, image_success=F.col("found"),
+                                fetches=True, objects_fetched=F.col("found"),
                                 service_error=F.col("status") == SERVICE_ERROR,
                                 client_error=F.col("status") == "client_error",
                                 read_error=F.col("status") == "read_error")
@@ -94,7 +94,7 @@ def run_payload_import(images: DataFrame, store, out_path: str, **options) -> Jo
         fetched, "import",
         attempts=any_not_null(META_COLUMNS),
         fetches=tried,
-        image_success=tried & F.col("found"),
+        objects_fetched=tried & F.col("found"),
         service_error=tried & ~F.col("found"),
         rows_written=True,
     )
@@ -278,8 +278,8 @@ def _run_export(rows: DataFrame, scanned_obs, store, out_path: str, num_partitio
     fetched = fetch_objects(rows, store)
     fetched, fetch_obs = observed(
         fetched, "fetch", attempts=True,
-        image_success=F.col("status") == OK,
-        image_zero_bytes=F.col("status") == ZERO_BYTES,
+        objects_fetched=F.col("status") == OK,
+        zero_bytes=F.col("status") == ZERO_BYTES,
         service_error=F.col("status") == SERVICE_ERROR,
         client_error=F.col("status") == "client_error",
         read_error=F.col("status") == "read_error",
@@ -299,8 +299,8 @@ def export_payloads(images: DataFrame, store, out_path: str, start=None, stop=No
     visible = scan_key_range(images.select(ROW_KEY, *META_COLUMNS), start, stop).where(any_not_null(META_COLUMNS))
     keyed = visible.select(ROW_KEY, object_key(META_LOCATION).alias("object_key"))
     keyed, scan_obs = observed(keyed, "scan", attempts=True,
-                               s3_location_success=non_blank("object_key"),
-                               s3_location_missing=~non_blank("object_key"))
+                               key_present=non_blank("object_key"),
+                               key_blank=~non_blank("object_key"))
     return _run_export(keyed.where(non_blank("object_key")), scan_obs, store, out_path, num_partitions)
 
 
@@ -364,8 +364,8 @@ def recover_missing(images: DataFrame, store, out_path: str, start=None, stop=No
     keyed, scan_obs = observed(
         keyed, "scan", attempts=True,
         image_exists=F.col("_has"),
-        s3_location_success=~F.col("_has") & non_blank("object_key"),
-        s3_location_missing=~F.col("_has") & ~non_blank("object_key"),
+        key_present=~F.col("_has") & non_blank("object_key"),
+        key_blank=~F.col("_has") & ~non_blank("object_key"),
     )
     candidates = keyed.where(~F.col("_has") & non_blank("object_key")).select(ROW_KEY, "object_key")
     return _run_export(candidates, scan_obs, store, out_path, num_partitions)

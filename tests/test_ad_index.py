@@ -44,7 +44,7 @@ def test_rerun_with_result_as_existing_index_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     scan = run.counters["scan"]
     assert scan["ads_id_exists"] + scan["ads_id_missing"] == scan["attempts"]
-    assert run.counters["write"]["hbase_put"] == scan["ads_id_exists"]
+    assert run.counters["write"]["pairs_written"] == scan["ads_id_exists"]
 
 
 def test_index_build_never_reads_the_payload(spark):

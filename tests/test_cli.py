@@ -18,8 +18,8 @@ def test_cli_jobs_write_new_outputs_and_print_counters(spark, tmp_path, capsys):
     cli.main(["--checkpoint-dir", ck, "apply-log", "--catalog", images, "--log", os.path.join(d, "cell_puts.parquet"),
               "--out", f"{out}/applied", "--quarantine", f"{out}/q"])
     printed = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()]
-    assert printed[0]["write"]["hbase_put"] > 0
-    assert printed[1]["fetch"]["image_success"] == spark.read.text(f"{out}/tsv").count()
+    assert printed[0]["write"]["pairs_written"] > 0
+    assert printed[1]["fetch"]["objects_fetched"] == spark.read.text(f"{out}/tsv").count()
     a = printed[2]["audit"]
     assert a["image_exists"] + a["recoverable"] + a["no_location"] == a["attempts"]
     assert printed[3]["write"]["rows_written"] == spark.read.parquet(f"{out}/applied").count()

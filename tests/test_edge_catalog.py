@@ -70,7 +70,7 @@ def test_export_and_recovery(spark, images, objects, tmp_path):
     assert lines["1"] == "/9j/4Q==" and lines["10"] == "iVBORw0KGgo="
     assert len(lines["6"]) == 80 and base64.b64decode(lines["6"]) == b"a" * 58
     assert sorted(lines) == ["1", "10", "6"]
-    assert run.counters["fetch"]["image_zero_bytes"] == 1 and run.counters["fetch"]["service_error"] == 1
+    assert run.counters["fetch"]["zero_bytes"] == 1 and run.counters["fetch"]["service_error"] == 1
     store_sync.recover_missing(images, objects, str(tmp_path / "r"))
     assert sorted(l.value.split("\t")[0] for l in spark.read.text(str(tmp_path / "r")).collect()) == ["10", "6"]
 

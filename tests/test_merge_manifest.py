@@ -53,5 +53,5 @@ def test_merge_twice_changes_nothing_and_counts_add_up(spark, tmp_path):
     c = g.merge_outcomes(source, target).first()
     assert c.overwritten + c.inserted == c.copied and c.copied + c.missing == c.attempts
     run = g.run_merge_column(source, target, str(tmp_path / "m"))
-    assert run.counters["scan"]["image_success"] == c.copied
+    assert run.counters["scan"]["values_copied"] == c.copied
     assert run.counters["write"]["rows_written"] == target.count() + c.inserted

@@ -49,7 +49,7 @@ def test_import_rerun_gives_same_snapshot_and_counts_add_up(spark, tmp_path):
     first = spark.read.parquet(str(tmp_path / "a"))
     assert first.exceptAll(again).count() == 0
     c = run.counters["import"]
-    assert c["image_success"] + c["service_error"] == c["fetches"]
+    assert c["objects_fetched"] + c["service_error"] == c["fetches"]
     assert c["rows_written"] == images.count()
 
 
@@ -79,8 +79,8 @@ def test_export_lines_decode_and_existing_path_fails(spark, tmp_path):
         key, b64 = l.split("\t", 1)
         base64.b64decode(b64, validate=True)
     scan, fetch = run.counters["scan"], run.counters["fetch"]
-    assert scan["s3_location_success"] + scan["s3_location_missing"] == scan["attempts"]
-    assert fetch["image_success"] + fetch["image_zero_bytes"] + fetch["service_error"] == fetch["attempts"]
+    assert scan["key_present"] + scan["key_blank"] == scan["attempts"]
+    assert fetch["objects_fetched"] + fetch["zero_bytes"] + fetch["service_error"] == fetch["attempts"]
     with pytest.raises(Exception):
         q.export_payloads(images, objects, out)
 
