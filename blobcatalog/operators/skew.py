@@ -4,8 +4,8 @@ Many catalog rows can point at one object (a placeholder image may be named by a
 all rows).  A plain shuffle join sends every row of such a key to one task.  `salted_join`
 finds the heaviest keys, spreads each one's left rows over several salt values and
 replicates only those keys' right rows once per salt, so every task gets a bounded share.
-Rows whose key is NULL never match; they are spread by salt too instead of piling up in the
-partition that NULL hashes to.
+Rows whose key is NULL never match; their salt is the full hash of `salt_by`, so they spread
+over every partition instead of piling up in the one that NULL hashes to.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def hot_keys(left: DataFrame, key: str, *, rows_per_split: int, max_hot_keys: in
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, *, how: str = "left",
                 salt_by: str = "row_key", rows_per_split: int = 200_000, max_hot_keys: int = 1000,
-                max_splits: int = 1024, null_splits: int = 64, hot: DataFrame | None = None) -> DataFrame:
+                max_splits: int = 1024, hot: DataFrame | None = None) -> DataFrame:
     """Join `left` to `right` on `key`, splitting hot keys of `left` across tasks.
 
     `right` must hold at most one row per key (a lookup table).  `how` is 'inner', 'left'
@@ -49,7 +49,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, *, how: str = "left
     salt_hash = F.xxhash64(F.col(salt_by))
     salted_left = left.join(hot, key, "left").withColumn(
         SALT,
-        F.when(F.col(key).isNull(), F.pmod(salt_hash, F.lit(null_splits)))
+        F.when(F.col(key).isNull(), salt_hash)
         .when(F.col(SPLITS).isNotNull(), F.pmod(salt_hash, F.col(SPLITS)))
         .otherwise(F.lit(0).cast("bigint")),
     ).drop(SPLITS)

@@ -36,7 +36,7 @@ def _tables(spark, folder="sf0.01"):
 
 def test_salted_import_equals_plain_import(spark):
     images, objects = _tables(spark)
-    salted = q.import_payloads(images, objects, rows_per_split=3, max_splits=4, null_splits=4)
+    salted = q.import_payloads(images, objects, rows_per_split=3, max_splits=4)
     plain = q.import_payloads(images, objects, rows_per_split=10**9)
     assert salted.count() == images.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
