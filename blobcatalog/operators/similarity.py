@@ -38,10 +38,18 @@ def jaccard_pairs(sets: DataFrame, *, entity: str = "entity", token: str = "toke
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
-    tokens_a = members.select(F.col(entity).alias("a"), token)
-    tokens_b = members.select(F.col(entity).alias("b"), token, F.lit(1).alias("_hit"))
-    expanded = candidates.join(tokens_a, "a", "inner")
-    shared = expanded.join(tokens_b, ["b", token], "inner").groupBy("a", "b", "size_a", "size_b").agg(
+    # Verify each candidate by expanding the tokens of its smaller set and probing the
+    # larger one, so the work per pair is the smaller size (the length filter keeps the two
+    # within a factor of 1 / threshold of each other).
+    oriented = candidates.select(
+        "a", "b", "size_a", "size_b",
+        F.when(F.col("size_a") <= F.col("size_b"), F.col("a")).otherwise(F.col("b")).alias("_small"),
+        F.when(F.col("size_a") <= F.col("size_b"), F.col("b")).otherwise(F.col("a")).alias("_large"),
+    )
+    small_tokens = members.select(F.col(entity).alias("_small"), token)
+    large_tokens = members.select(F.col(entity).alias("_large"), token)
+    expanded = oriented.join(small_tokens, "_small", "inner")
+    shared = expanded.join(large_tokens, ["_large", token], "left_semi").groupBy("a", "b", "size_a", "size_b").agg(
         F.count(F.lit(1)).alias("_inter")
     )
     jac = F.col("_inter") / (F.col("size_a") + F.col("size_b") - F.col("_inter"))

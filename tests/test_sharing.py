@@ -68,3 +68,24 @@ def test_long_chain_settles(spark):
     )
     comp = connected_components(nodes, edges)
     assert {r.component for r in comp.collect()} == {"a00"}
+
+
+def test_jaccard_pairs_match_brute_force_on_made_up_sets(spark):
+    import itertools
+    import random
+
+    from blobcatalog.operators.similarity import jaccard_pairs
+
+    # Made-up sets: random members from a small pool plus one token held by nearly everyone.
+    rnd = random.Random(9)
+    sets = {f"e{i:03d}": {f"t{rnd.randrange(40)}" for _ in range(rnd.randrange(1, 9))} | {"common"}
+            for i in range(120)}
+    df = spark.createDataFrame([(e, t) for e, ts in sets.items() for t in ts], "entity string, token string")
+    got = {(r.a, r.b): r.jaccard for r in jaccard_pairs(df, threshold=0.5, rows_per_split=20).collect()}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.5:
+            want[(a, b)] = j
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
