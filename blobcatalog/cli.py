@@ -1,6 +1,6 @@
 """Command line for the catalog jobs, for use with spark-submit.
 
-    spark-submit --py-files blobcatalog.zip -m blobcatalog index-build \\
+    spark-submit --py-files blobcatalog.zip blobcatalog/__main__.py index-build \\
         --catalog s3://bucket/images --existing s3://bucket/ads_index --out s3://bucket/ads_index-v2
 
 Every job writes to a new `--out` path (an existing path is an error) and prints its
