@@ -18,6 +18,7 @@ from blobcatalog.operators.selection import select_untyped
 from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
 from blobcatalog.schema import IMAGE_ORIG, META_MIMETYPE, META_SIZE, ROW_KEY
+from blobcatalog.sources.families import read_family, update_meta_family
 from blobcatalog.sources.storage import new_work_dir, write_snapshot
 from blobcatalog.sources.tables import read_table
 from blobcatalog.sources.textio import write_base64_tsv
@@ -257,3 +258,13 @@ EXPORT_STORED_PAYLOADS_TSV_SQL = """
 SELECT row_key, row_key || chr(9) || to_base64(image_orig) AS line FROM images WHERE octet_length(image_orig) > 0
 """
 
+
+
+def run_size_backfill_families(spark: SparkSession, family_dir: str, out_dir: str) -> dict[str, str]:
+    """Size backfill on a per-family catalog.
+
+    Reads only the keys and payloads of the payload dataset, plus the metadata dataset;
+    only `(row_key, size)` pairs cross the shuffle, and only metadata is rewritten.
+    """
+    sizes = size_updates(read_family(spark, family_dir, "image"))
+    return update_meta_family(spark, family_dir, lambda meta: upsert_columns(meta, sizes), out_dir)

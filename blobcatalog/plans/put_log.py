@@ -21,6 +21,7 @@ from blobcatalog.operators.ranking import PRIOR_MAX, segmented_scan
 from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
 from blobcatalog.schema import CELL_NAME_TO_COLUMN, META_SIZE, ROW_KEY
+from blobcatalog.sources.families import update_meta_family
 from blobcatalog.sources.storage import new_work_dir, write_snapshot
 from blobcatalog.sources.tables import read_table
 
@@ -300,3 +301,8 @@ SELECT n.row_key, n.column_name, o.old_value, n.new_value,
 FROM new n LEFT JOIN old o ON n.row_key = o.row_key AND n.column_name = o.column_name
 WHERE o.old_value IS DISTINCT FROM n.new_value
 """
+
+
+def run_put_log_apply_families(spark: SparkSession, family_dir: str, puts: DataFrame, out_dir: str) -> dict[str, str]:
+    """Apply the write log to a per-family catalog: only the metadata dataset is rewritten."""
+    return update_meta_family(spark, family_dir, lambda meta: apply_put_log(meta, puts), out_dir)

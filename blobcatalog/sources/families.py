@@ -58,3 +58,14 @@ def read_families(spark: SparkSession, out_dir: str) -> DataFrame:
     meta = spark.read.parquet(paths["meta"])
     image = spark.read.parquet(paths["image"])
     return meta.join(image, ROW_KEY, "left").select(*CATALOG_COLUMNS)
+
+
+def update_meta_family(spark: SparkSession, family_dir: str, update, out_dir: str) -> dict[str, str]:
+    """Write a new family snapshot whose metadata is `update(meta)`; payloads are reused as they are.
+
+    `update` maps the metadata DataFrame (row_key and meta cells, one row per catalog row)
+    to its new version -- any upsert, merge or projection of the metadata jobs.
+    """
+    paths = family_paths(spark, family_dir)
+    meta = spark.read.parquet(paths["meta"])
+    return write_meta_snapshot(update(meta), paths["image"], out_dir)
