@@ -28,11 +28,13 @@ _PID = "_pid"
 
 
 def _group_key(group_cols):
-    """One exact, totally ordered key per group ('' when there are no group columns)."""
+    """One exact, non-NULL text key per group ('' when there are no group columns).
+
+    JSON keeps NULL group values apart from every text value, so partition summaries
+    (min and max of the key) never skip a group.
+    """
     if not group_cols:
         return F.lit("")
-    if len(group_cols) == 1:
-        return F.col(group_cols[0]).cast("string")
     return F.to_json(F.array(*[F.col(c).cast("string") for c in group_cols]))
 
 

@@ -60,3 +60,15 @@ def test_ranks_of_a_hot_group_are_spread(spark):
     assert _largest_task(ranked, "rank") <= 4_000
     hot = sorted(r.rank for r in ranked.where("object_key = 'hot'").select("rank").collect())
     assert hot == list(range(10_000))
+
+
+def test_ranks_treat_null_groups_as_a_group(spark):
+    # Made-up rows: NULL is a group of its own next to ordinary groups.
+    rows = spark.createDataFrame([(None if i % 4 == 0 else f"g{i % 3}", i) for i in range(400)], "g string, seq long")
+    ranked = rank_within_groups(rows, ["g"], ["seq"], num_partitions=5)
+    got = {}
+    for r in ranked.collect():
+        got.setdefault(r.g, []).append((r.seq, r.rank))
+    for g, pairs in got.items():
+        pairs.sort()
+        assert [rank for _, rank in pairs] == list(range(len(pairs)))
