@@ -32,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     spark = nodes.sparkSession
     work_root(spark)
     links = edges.select(node, item).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    # Only linked nodes take part in the rounds; a node without links is its own component.
+    labels = links.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
     # The links never change, so their hot nodes and items are found once, not every round.
     split = {k: skew[k] for k in ("rows_per_split", "max_hot_keys", "max_splits") if k in skew}
     split = {"rows_per_split": 200_000, "max_hot_keys": 1000, "max_splits": 1024, **split}
@@ -61,5 +62,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
         updated, obs = observed(updated, "components", changed=F.col("label") < F.col("_old"))
         labels = updated.drop("_old").checkpoint(eager=True)
         if counts(obs)["changed"] == 0:
-            return labels.select(node, F.col("label").alias("component"))
+            return nodes.select(node).distinct().join(labels, node, "left").select(
+                node, F.coalesce(F.col("label"), F.col(node)).alias("component")
+            )
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
