@@ -4,7 +4,7 @@ A window partitioned by group puts a whole group into one task; when one group h
 third of the rows, that task does a third of the work.  Here rows are range-partitioned on
 (group, order) -- which splits a hot group over many partitions -- and sorted within each
 partition.  A small aggregate gives, per partition, its first and last group with their
-row counts and maxima (one row per partition); the driver chains these P rows into the
+row counts and maxima (one row per partition); the Spark driver chains these P rows into the
 carry each partition needs from the partitions before it; then one pass over the sorted
 partitions adds the carry to local running values.  The sorted rows are read from a
 reliable checkpoint, so both steps see the same partitions and a lost executor only

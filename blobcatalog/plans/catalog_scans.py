@@ -23,7 +23,7 @@ from blobcatalog.schema import (
 )
 from blobcatalog.sources.tables import read_table
 
-# The sample key range of the original range-limited trial runs: string bounds, byte order.
+# Default key range of range-limited trial runs: string bounds, compared in byte order.
 SAMPLE_START, SAMPLE_STOP = "1", "20000000"
 
 # SQL fragments (DuckDB dialect) for the oracle queries below.

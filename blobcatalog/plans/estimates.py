@@ -62,7 +62,7 @@ def key_split_points(table: DataFrame, n_ranges: int = 16, key: str = ROW_KEY, *
     Tables of at most `sample_size` rows are ranked exactly.  Larger tables are ranked on
     a Bernoulli sample of about `sample_size` keys; the rank error of a sample quantile is
     then about 0.0004 N, far inside a 1% tolerance.  A segmented scan ranks the keys
-    without gathering them in one task, and only the chosen keys reach the driver.
+    without gathering them in one task, and only the chosen keys reach the Spark driver.
     """
     keys = table.select(key)
     n = keys.count()
