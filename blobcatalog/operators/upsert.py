@@ -27,11 +27,13 @@ def upsert_columns(target: DataFrame, updates: DataFrame, key: str = ROW_KEY) ->
     (collapse repeated writes first).  Update rows with no non-NULL cell write nothing.
     """
     upd_cols = [c for c in updates.columns if c != key]
+    if not upd_cols:
+        raise ValueError("updates must name at least one column besides the key")
     unknown = [c for c in upd_cols if c not in target.columns]
     if unknown:
         raise ValueError(f"update columns not in target: {unknown}")
     types = dict((f.name, f.dataType) for f in target.schema.fields)
-    writes = updates.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in upd_cols])) if upd_cols else updates.limit(0)
+    writes = updates.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in upd_cols]))
     renamed = writes.select(key, *[F.col(c).cast(types[c]).alias(_NEW + c) for c in upd_cols])
 
     kept = target.join(renamed, key, "left").select(
