@@ -1,4 +1,4 @@
-"""Helpers shared by the job modules: table loading, job results and materialized outputs."""
+"""What a finished job reports: its output path and outcome counters."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from blobcatalog.operators.counters import job_counters
-from blobcatalog.sources.tables import read_table
 
 
 @dataclass
@@ -19,8 +18,3 @@ class JobRun:
 
     def counters_frame(self, spark: SparkSession) -> DataFrame:
         return job_counters(spark, self.counters)
-
-
-def tables(spark: SparkSession, data_dir: str, *names: str):
-    """Read several tables of a data folder lazily."""
-    return [read_table(spark, data_dir, n) for n in names]

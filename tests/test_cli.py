@@ -24,3 +24,13 @@ def test_cli_jobs_write_new_outputs_and_print_counters(spark, tmp_path, capsys):
     assert a["image_exists"] + a["recoverable"] + a["no_location"] == a["attempts"]
     assert printed[3]["write"]["rows_written"] == spark.read.parquet(f"{out}/applied").count()
     assert printed[3]["quarantine"]["bad_size"] == spark.read.parquet(f"{out}/q").count()
+
+
+def test_counters_frame_lists_every_stage(spark, tmp_path):
+    from blobcatalog.plans import ad_index
+
+    images = spark.read.parquet(os.path.join(data_dir("odd"), "images.parquet"))
+    run = ad_index.run_index_build(images, None, str(tmp_path / "idx"))
+    frame = {(r.stage, r.counter): r.n for r in run.counters_frame(spark).collect()}
+    assert frame[("scan", "attempts")] == frame[("scan", "ads_id_exists")] + frame[("scan", "ads_id_missing")]
+    assert frame[("write", "pairs_written")] == frame[("scan", "ads_id_exists")]
