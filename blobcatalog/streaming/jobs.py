@@ -32,26 +32,45 @@ HOURLY_SCHEMA = T.StructType([
 
 # ------------------------------------------------------------------ ad index
 
+INDEX_ROW_SCHEMA = T.StructType([
+    T.StructField("ads_id", T.StringType()), T.StructField("image_ids", T.ArrayType(T.StringType())),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def stream_ad_index(spark: SparkSession, data_dir: str, out_dir: str, existing: DataFrame | None = None,
-                    max_files_per_trigger: int | None = None, write_index_every: int = 1):
+                    max_files_per_trigger: int | None = None):
     """Keep an ad index current while catalog rows arrive as a stream.
 
-    Every micro-batch appends its (ad, image) pairs to `out_dir/pairs` and, every
-    `write_index_every` batches, writes the whole updated index to `out_dir/index`.  The
-    index is a set, so a replayed batch after a restart adds nothing new.
+    Every micro-batch appends its (ad, image) pairs to `out_dir/pairs` and writes to
+    `out_dir/index` the updated rows of the ads it touched -- not the whole index -- tagged
+    with the batch id; `current_index_table` reads the latest row of every ad.  The index is
+    a set, so a batch replayed after a restart adds nothing new.
     """
     rows = table_stream(spark, data_dir, "images", max_files_per_trigger)
     base = index_pairs(existing) if existing is not None else spark.createDataFrame([], PAIR_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(ad_pairs(batch), f"{out_dir}/pairs", batch_id)
-        if write_index_every and batch_id % write_index_every == 0:
-            current = read_batches(spark, f"{out_dir}/pairs", PAIR_SCHEMA)
-            write_batch(group_pairs(base.unionByName(current)), f"{out_dir}/index", batch_id)
+        streamed = read_batches(spark, f"{out_dir}/pairs", PAIR_SCHEMA)
+        touched = ad_pairs(batch).select("ads_id").distinct()
+        updated = group_pairs(base.unionByName(streamed).join(touched, "ads_id", "left_semi"))
+        write_batch(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/index", batch_id)
 
     run_until_caught_up(rows.writeStream.foreachBatch(each_batch), f"{out_dir}/_checkpoint")
 
 
+def current_index_table(spark: SparkSession, out_dir: str, existing: DataFrame | None = None) -> DataFrame:
+    """The index table as written: each ad's row from the latest batch that touched it, and
+    the existing index's row for ads no batch touched."""
+    written = read_batches(spark, f"{out_dir}/index", INDEX_ROW_SCHEMA)
+    latest = written.groupBy("ads_id").agg(F.max_by("image_ids", "batch_id").alias("image_ids"))
+    if existing is None:
+        return latest
+    untouched = existing.select("ads_id", "image_ids").join(latest.select("ads_id"), "ads_id", "left_anti")
+    return latest.unionByName(untouched)
+
+
 def streamed_ad_index(spark: SparkSession, out_dir: str, existing: DataFrame | None = None) -> DataFrame:
     """The index as of the last processed batch: existing pairs plus every streamed pair."""
     pairs = read_batches(spark, f"{out_dir}/pairs", PAIR_SCHEMA)

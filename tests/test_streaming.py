@@ -85,8 +85,6 @@ def test_ad_index_stream_restart_equals_batch_build(spark, tmp_path):
     got = rows_of_spark(s.streamed_ad_index(spark, out, existing))
     want = rows_of_spark(ad_index.build_inverted_index(images, existing), ["ads_id", "image_ids"])
     assert got == want
-    # The index table written after the last batch is the whole index as well.
-    from blobcatalog.streaming.common import committed_batches
-
-    last = committed_batches(spark, f"{out}/index")[-1]
-    assert rows_of_spark(spark.read.parquet(last), ["ads_id", "image_ids"]) == want
+    # The index table (latest row per ad, existing rows for untouched ads) is the whole index too.
+    table = s.current_index_table(spark, out, existing)
+    assert rows_of_spark(table, ["ads_id", "image_ids"]) == want
