@@ -170,3 +170,18 @@ def test_unreachable_store_is_a_client_error(spark):
     rows = spark.createDataFrame([("1", "a.jpg")], "row_key string, object_key string")
     got = [(r.status, r.content) for r in fetch_from_uri(rows, "nosuchscheme://bucket").collect()]
     assert got == [("client_error", None)]
+
+
+def test_resume_ignores_a_half_written_attempt(spark, tmp_path):
+    images, objects = _tables(spark, "odd")
+    out = str(tmp_path / "resumable")
+    q.run_resumable_import(images, objects, out, n_ranges=4, max_ranges=1)
+    # A made-up leftover of a stopped run: range 2 started writing but never committed.
+    stray = f"{out}/range=00002/attempt=000000000000"
+    images.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stray)
+    run = q.run_resumable_import(images, objects, out, n_ranges=4)
+    final = q.resumable_snapshot(spark, out)
+    whole = q.import_payloads(images, objects)
+    assert final.count() == images.count()
+    assert final.exceptAll(whole).count() == 0 and whole.exceptAll(final).count() == 0
+    assert run.counters["import"]["rows_written"] == images.count()
