@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GAPS = "\t\n\x0b\x0c\r"
@@ -25,6 +25,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def keep_rows(docs: DataFrame, condition: Column) -> DataFrame:
+    """Rows for which a costly condition holds.
+
+    The optimizer moves plain filters below the columns they read and computes those again
+    within the filter, which for array functions can mean once per element; it leaves this one.
+    """
+    return docs.where(F.when(F.rand() >= 0, condition))
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches with a string column `text` into runs of rows of about `max_bytes` of text.
 
