@@ -6,7 +6,7 @@ a task, where a word is a 64-bit hash of its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -104,6 +104,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def byte_hashes(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function from starts and lengths to the hashes of those stretches of `data`."""
+    power, inverse = _power_tables(len(data) + 1)
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(lower)[data] * power[:len(data)], out=prefix[1:])
+
+    def hashes(starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return mix((prefix[starts + lengths] - prefix[starts]) * inverse[starts] + np.asarray(lengths).astype(np.uint64))
+
+    return hashes
+
+
 def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word of all texts in order, index of each text's first word and the end).
 
@@ -113,9 +125,6 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     n = len(data)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    power, inverse = _power_tables(n)
-    prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * power[:n], out=prefix[1:])
     inside = ~_GAP[data]
     first = np.zeros(n + 1, bool)  # a text starts here, so a word cannot go on from before
     first[offsets] = True
@@ -124,8 +133,7 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | first[1:n]
     s, e = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = mix((prefix[e] - prefix[s]) * inverse[s] + (e - s).astype(np.uint64))
-    return hashes, np.searchsorted(s, offsets)
+    return byte_hashes(data, lower)(s, e - s), np.searchsorted(s, offsets)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
