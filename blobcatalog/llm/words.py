@@ -116,24 +116,27 @@ def byte_hashes(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray,
     return hashes
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word of all texts in order, index of each text's first word and the end).
-
-    A word's hash depends on its bytes alone; with `lower`, A-Z count as a-z.
-    """
-    data, offsets = text_bytes(texts)
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in `text_bytes` output, and the number of each text's first word (and the end)."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~_GAP[data]
     first = np.zeros(n + 1, bool)  # a text starts here, so a word cannot go on from before
     first[offsets] = True
-    starts = inside.copy()
+    starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1] | first[1:n]
-    ends = inside.copy()
     ends[:-1] &= ~inside[1:] | first[1:n]
-    s, e = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return byte_hashes(data, lower)(s, e - s), np.searchsorted(s, offsets)
+    s = np.flatnonzero(starts)
+    return s, np.flatnonzero(ends) + 1, np.searchsorted(s, offsets)
+
+
+def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word of all texts in order, number of each text's first word and the end).
+
+    A word's hash depends on its bytes alone; with `lower`, A-Z count as a-z.
+    """
+    data, offsets = text_bytes(texts)
+    starts, ends, bounds = word_places(data, offsets)
+    return byte_hashes(data, lower)(starts, ends - starts), bounds
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
