@@ -29,9 +29,10 @@ def keep_rows(docs: DataFrame, condition: Column) -> DataFrame:
     """Rows for which a costly condition holds.
 
     The optimizer moves plain filters below the columns they read and computes those again
-    within the filter, which for array functions can mean once per element; it leaves this one.
+    within the filter, which for array functions can mean once per element.  It leaves
+    `explode` where it is, so each row is repeated once or not at all.
     """
-    return docs.where(F.when(F.rand() >= 0, condition))
+    return docs.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
