@@ -15,8 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blobcatalog.llm.blocks import pack, unpack
 from blobcatalog.llm.suffixes import equal_runs, suffix_array
@@ -24,10 +26,12 @@ from blobcatalog.llm.words import byte_hashes, mix, text_bytes, text_chunks
 from blobcatalog.sources.tables import read_table
 
 LENGTH = 50
-PIECE = 20
-CHUNK_BYTES = 4_000_000
+PIECE = 12
+CHUNK_BYTES = 1_500_000
 #: Bytes of text per task; their stretches take about four times as much.
-TASK_BYTES = 4_000_000
+TASK_BYTES = 8_000_000
+#: Bytes of stretches hashed, and of shared stretches sorted, at a time.
+HASH_BYTES, SORT_BYTES = 1_000_000, 2_000_000
 PLACE_BITS = np.uint64(24)
 
 
@@ -88,6 +92,27 @@ def _deal(tasks: int):
     return deal
 
 
+def _hashed(text: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each stretch's text, and of its anchor: the smallest piece of its first run."""
+    content, anchor = np.zeros(len(begin), np.uint64), np.zeros(len(begin), np.uint64)
+    cuts = np.unique(np.searchsorted(begin, np.arange(0, len(text) + HASH_BYTES, HASH_BYTES)))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        at = begin[a:b] - begin[a]
+        hashes = byte_hashes(text[begin[a]:begin[b - 1] + length[b - 1]])
+        content[a:b] = hashes(at, length[a:b])
+        pieces = _expand(at, np.full(b - a, LENGTH - PIECE + 1))
+        anchor[a:b] = (hashes(pieces, PIECE) >> PLACE_BITS).reshape(b - a, -1).min(axis=1)
+    return content, anchor
+
+
+def _range(groups: np.ndarray, n: int, values: np.ndarray, most: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest of `values` and largest of `most` (or of `values`) in each of n groups."""
+    low, high = np.full(n, np.iinfo(np.int64).max), np.full(n, np.iinfo(np.int64).min)
+    np.minimum.at(low, groups, values)
+    np.maximum.at(high, groups, values if most is None else most)
+    return low, high
+
+
 def _repeated(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """`id, start, end` of the text that each document shares with one of a smaller id."""
     lengths, texts, numbers, ids, starts, known = [], [], [], [], [], 0
@@ -101,72 +126,82 @@ def _repeated(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         known += len(length)
     length, text, number, id_, start = map(np.concatenate, (lengths, texts, numbers, ids, starts))
     begin = np.cumsum(length) - length
-    hashes = byte_hashes(text)
-    _, one, same = np.unique(hashes(begin, length), return_index=True, return_inverse=True)
-    length, begin, number = length[one].astype(np.int64), begin[one], same[number]
-    low, high = np.full(len(one), np.iinfo(np.int64).max), np.full(len(one), np.iinfo(np.int64).min)
-    np.minimum.at(low, number, id_)
-    np.maximum.at(high, number, id_)
-    # An anchor is the smallest piece of its stretch's first run; documents differ for it or nothing repeats.
-    pieces = _expand(begin, np.full(len(one), LENGTH - PIECE + 1))
-    least = (hashes(pieces, PIECE) >> PLACE_BITS).reshape(len(one), -1).min(axis=1)
-    _, anchor = np.unique(least, return_inverse=True)
-    first, last = np.full(len(one), np.iinfo(np.int64).max), np.full(len(one), np.iinfo(np.int64).min)
-    np.minimum.at(first, anchor, low)
-    np.maximum.at(last, anchor, high)
-    kept = (first < last)[anchor]
-    renumber = np.cumsum(kept) - 1
-    own = kept[number]
-    number, id_, start = renumber[number[own]], id_[own], start[own]
-    length, begin, low = length[kept], begin[kept], low[kept]
-    if not len(length):
-        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype=np.int64)
-    text = text[_expand(begin, length)]
-    del hashes
+    content, anchor = _hashed(text, begin, length)
+    _, one, same = np.unique(content, return_index=True, return_inverse=True)
+    length, begin, anchor, number = length[one].astype(np.int64), begin[one], anchor[one], same[number]
+    # Nothing repeats where a single document has the anchor.
+    low, high = _range(number, len(one), id_)
+    _, group = np.unique(anchor, return_inverse=True)
+    first, last = _range(group, len(one), low, high)
+    shared = (first < last)[group]
+    parts = int(length[shared].sum()) // SORT_BYTES + 1
+    part = np.where(shared, mix(anchor) % np.uint64(parts), np.uint64(parts)).astype(np.int64)
+    found = [pd.DataFrame({"id": [], "start": [], "end": []}, dtype=np.int64)]
+    for i in range(parts):
+        own, entries = part == i, part[number] == i
+        if own.any():
+            renumber = np.cumsum(own) - 1
+            found.append(_sorted_out(text[_expand(begin[own], length[own])], length[own], low[own],
+                                     renumber[number[entries]], id_[entries], start[entries]))
+    return pd.concat(found)
+
+
+def _sorted_out(text: np.ndarray, length: np.ndarray, low: np.ndarray, number: np.ndarray, id_: np.ndarray, start: np.ndarray) -> pd.DataFrame:
+    """The result for stretches that lie end to end in `text`.
+
+    `length` and `low`, the smallest id that has it, are given by stretch; documents `id_` have stretch `number` at `start`.
+    """
     runs = length - LENGTH + 1
     begin = np.cumsum(length) - length
-    holder = np.full(len(text), -1, np.int64)  # the stretch whose run starts here
-    places = _expand(begin, runs)
-    holder[places] = np.repeat(np.arange(len(length)), runs)
+    holder = np.full(len(text), -1, np.int32)  # the stretch whose run starts here
+    holder[_expand(begin, runs)] = np.repeat(np.arange(len(length)), runs)
     order = suffix_array(text, LENGTH)
     order = order[holder[order] >= 0]
-    equal = equal_runs(text, order, LENGTH) - 1 if len(order) else order
-    equal -= equal[0]
-    earliest = np.full(equal[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, equal, low[holder[order]])
+    equal = equal_runs(text, order, LENGTH)
+    earliest, _ = _range(equal, equal[-1] + 1, low[holder[order]])
     by_place = np.full(len(text), np.iinfo(np.int64).max)
     by_place[order] = earliest[equal]
-    # Every document that has a stretch compares its own id with the first one of each run.
-    at = _expand(begin[number], runs[number])
-    entry = np.repeat(np.arange(len(number)), runs[number])
-    repeats = by_place[at] < id_[entry]
-    opens = repeats.copy()
-    opens[1:] &= ~repeats[:-1] | (entry[1:] != entry[:-1])
-    closes = repeats.copy()
-    closes[:-1] &= ~repeats[1:] | (entry[1:] != entry[:-1])
-    a, b = np.flatnonzero(opens), np.flatnonzero(closes)
-    shift = (start[entry] - begin[number][entry]).astype(np.int64)
-    return pd.DataFrame({"id": id_[entry[a]], "start": at[a] + shift[a], "end": at[b] + shift[b] + LENGTH})
+    out = []
+    for a in range(0, len(number), 50_000):  # every document compares its own id with the first one of each run
+        n, i, s = number[a:a + 50_000], id_[a:a + 50_000], start[a:a + 50_000]
+        at, entry = _expand(begin[n], runs[n]), np.repeat(np.arange(len(n)), runs[n])
+        repeats = by_place[at] < i[entry]
+        edge = np.append(True, entry[1:] != entry[:-1])
+        opens = np.flatnonzero(repeats & (edge | ~np.append(False, repeats[:-1])))
+        closes = np.flatnonzero(repeats & (np.append(edge[1:], True) | ~np.append(repeats[1:], False)))
+        shift = s[entry[opens]] - begin[n][entry[opens]]
+        out.append(pd.DataFrame({"id": i[entry[opens]], "start": at[opens] + shift, "end": at[closes] + shift + LENGTH}))
+    return pd.concat(out)
+
+
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the last column, the text, for its way through the shuffle."""
+    for batch in batches:
+        packed = [None if t is None else zstandard.compress(t.encode(), 1) for t in batch.columns[-1].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], [*batch.schema.names[:-1], "_packed"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, texts = [], []
-        for text, found in zip(batch.column("_text").to_pylist(), batch.column("_found").to_pylist(), strict=True):
-            data, merged = (text or "").encode(), []
-            for start, end in sorted((s["start"], min(s["end"], len(data))) for s in found or []):
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(end, merged[-1]["end"])
-                elif start < end:
-                    merged.append({"start": start, "end": end})
-            edges = [0, *[x for s in merged for x in (s["start"], s["end"])], len(data)]
-            spans.append(merged)
-            texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        kept = [c for c in batch.schema.names if c not in ("_text", "_found")]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in kept],
-             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(texts, pa.binary())],
-            [*kept, "removed_spans", "kept_bytes"])
+    """Turn the last two columns, packed text and found spans, into text, merged spans and what is left."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, 512):
+            batch = whole.slice(first, 512)
+            texts, spans, left = [], [], []
+            for packed, found in zip(*[c.to_pylist() for c in batch.columns[-2:]], strict=True):
+                data, merged = b"" if packed is None else zstandard.decompress(packed), []
+                for start, end in sorted((s["start"], min(s["end"], len(data))) for s in found or []):
+                    if merged and start <= merged[-1]["end"]:
+                        merged[-1]["end"] = max(end, merged[-1]["end"])
+                    elif start < end:
+                        merged.append({"start": start, "end": end})
+                edges = [0, *[x for s in merged for x in (s["start"], s["end"])], len(data)]
+                texts.append(None if packed is None else data.decode())
+                spans.append(merged)
+                left.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-2], pa.array(texts, pa.string()),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(left, pa.binary())],
+                [*batch.schema.names[:-2], "_text", "removed_spans", "kept_bytes"])
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,10 +219,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     dealt = texts.mapInArrow(_deal(tasks), "task int, stretches binary")
     found = dealt.repartition(tasks, "task").groupBy("task").applyInPandas(_repeated, "id bigint, start bigint, end bigint")
     spans = found.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_found"))
-    joined = docs.drop("removed_spans", "kept_bytes").withColumn("_text", F.col(text))
-    joined = joined.join(spans, F.col(key).cast("bigint") == F.col("_id"), "left").drop("_id")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_text", "_found"))
-    return joined.mapInArrow(_cut, schema + ", removed_spans array<struct<start:bigint,end:bigint>>, kept_bytes binary")
+    plain = docs.drop("removed_spans", "kept_bytes")
+    others = [f for f in plain.schema if f.name != text]
+    packed = plain.select(*[f.name for f in others], F.col(text).alias("_text")) \
+        .mapInArrow(_shrink, T.StructType([*others, T.StructField("_packed", T.BinaryType())]))
+    joined = packed.join(spans, F.col(key).cast("bigint") == F.col("_id"), "left").drop("_id")
+    span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+    schema = T.StructType([*others, T.StructField("_text", T.StringType()), T.StructField("removed_spans", T.ArrayType(span)),
+                           T.StructField("kept_bytes", T.BinaryType())])
+    return joined.mapInArrow(_cut, schema).withColumnRenamed("_text", text).select(*plain.columns, "removed_spans", "kept_bytes")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
