@@ -8,11 +8,11 @@ import numpy as np
 import zstandard
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
     """The arrays, each compressed on its own."""
     out = []
     for array in arrays:
-        body = zstandard.compress(np.ascontiguousarray(array).tobytes(), 1)
+        body = zstandard.compress(np.ascontiguousarray(array).tobytes(), level)
         out.append(struct.pack("<3sI", array.dtype.str.encode()[-3:], len(body)) + body)
     return b"".join(out)
 

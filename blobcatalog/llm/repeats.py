@@ -26,12 +26,14 @@ from blobcatalog.llm.words import byte_hashes, mix, text_bytes, text_chunks
 from blobcatalog.sources.tables import read_table
 
 LENGTH = 50
-PIECE = 12
+PIECE = 8
+#: A run has at least this many bytes besides its anchor on one side of it.
+SIDE = (LENGTH - PIECE) // 2
 CHUNK_BYTES = 1_500_000
 #: Bytes of text per task; their stretches take about four times as much.
 TASK_BYTES = 8_000_000
 #: Bytes of stretches hashed, and of shared stretches sorted, at a time.
-HASH_BYTES, SORT_BYTES = 1_000_000, 2_000_000
+HASH_BYTES, SORT_BYTES = 1_000_000, 1_000_000
 PLACE_BITS = np.uint64(24)
 
 
@@ -85,24 +87,28 @@ def _deal(tasks: int):
                 number = np.argsort(np.argsort(one))[same].astype(np.int32)
                 text = data[_expand(start[once], end[once] - start[once])]
                 rows.append(pack((end[once] - start[once]).astype(np.int32), text, number,
-                                 np.diff(ids[doc[at]], prepend=0), (start[at] - offsets[doc[at]]).astype(np.int32)))
+                                 np.diff(ids[doc[at]], prepend=0), (start[at] - offsets[doc[at]]).astype(np.int32), level=3))
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(np.diff(cuts)).astype(np.int32)), pa.array(rows, pa.binary())],
                                              ["task", "stretches"])
 
     return deal
 
 
-def _hashed(text: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each stretch's text, and of its anchor: the smallest piece of its first run."""
-    content, anchor = np.zeros(len(begin), np.uint64), np.zeros(len(begin), np.uint64)
+def _hashed(text: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes of each stretch: its text, its anchor, and the anchor with `SIDE` bytes before or after it (0 if cut off)."""
+    content, anchor, left, right = np.zeros((4, len(begin)), np.uint64)
     cuts = np.unique(np.searchsorted(begin, np.arange(0, len(text) + HASH_BYTES, HASH_BYTES)))
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         at = begin[a:b] - begin[a]
         hashes = byte_hashes(text[begin[a]:begin[b - 1] + length[b - 1]])
         content[a:b] = hashes(at, length[a:b])
         pieces = _expand(at, np.full(b - a, LENGTH - PIECE + 1))
-        anchor[a:b] = (hashes(pieces, PIECE) >> PLACE_BITS).reshape(b - a, -1).min(axis=1)
-    return content, anchor
+        pieces = (hashes(pieces, PIECE) >> PLACE_BITS).reshape(b - a, -1)
+        anchor[a:b], place = pieces.min(axis=1), pieces.argmin(axis=1)
+        before, after = np.flatnonzero(place >= SIDE), np.flatnonzero(place + PIECE + SIDE <= length[a:b])
+        left[a + before] = hashes((at + place - SIDE)[before], PIECE + SIDE)
+        right[a + after] = hashes((at + place)[after], PIECE + SIDE)
+    return content, anchor, left, right
 
 
 def _range(groups: np.ndarray, n: int, values: np.ndarray, most: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +132,16 @@ def _repeated(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         known += len(length)
     length, text, number, id_, start = map(np.concatenate, (lengths, texts, numbers, ids, starts))
     begin = np.cumsum(length) - length
-    content, anchor = _hashed(text, begin, length)
+    content, anchor, left, right = _hashed(text, begin, length)
     _, one, same = np.unique(content, return_index=True, return_inverse=True)
     length, begin, anchor, number = length[one].astype(np.int64), begin[one], anchor[one], same[number]
-    # Nothing repeats where a single document has the anchor.
+    # A run repeats only where several documents have its anchor with what lies on one side of it.
     low, high = _range(number, len(one), id_)
-    _, group = np.unique(anchor, return_inverse=True)
-    first, last = _range(group, len(one), low, high)
-    shared = (first < last)[group]
+    shared = np.zeros(len(one), bool)
+    for side in (left[one], right[one]):
+        _, group = np.unique(side, return_inverse=True)
+        first, last = _range(group, len(one), low, high)
+        shared |= (first < last)[group] & (side > 0)
     parts = int(length[shared].sum()) // SORT_BYTES + 1
     part = np.where(shared, mix(anchor) % np.uint64(parts), np.uint64(parts)).astype(np.int64)
     found = [pd.DataFrame({"id": [], "start": [], "end": []}, dtype=np.int64)]
