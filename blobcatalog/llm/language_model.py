@@ -158,12 +158,19 @@ TOTALS = {"customers": CONTEXTS, "tables": CONTEXTS, "middle": CONTEXTS >> OWN_B
 SLICES = 64
 
 
-def _totals(dealt: DataFrame, known: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    """The restaurants' totals after one more sweep than `known` has: a number per context, whatever the corpus."""
+def _opened(totals: list[bytes]) -> list[dict[str, np.ndarray]]:
+    return [dict(zip(TOTALS, unpack(x), strict=True)) for x in totals]
+
+
+def _totals(dealt: DataFrame, known: list[bytes]) -> bytes:
+    """The restaurants' totals after one more sweep than `known` has: a number per context, whatever the corpus.
+
+    They stay packed on their way to the tasks, as most contexts never occur.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
+        sums, before = None, _opened(known)
         for words in _by_task(batches):
-            *_, (top, middle, tables) = words.samples(known)
+            *_, (top, middle, tables) = words.samples(before)
             own = np.concatenate([np.bincount(words.context, words.customers, CONTEXTS), np.bincount(words.context, tables, CONTEXTS),
                                   np.bincount(words.parent, middle, CONTEXTS >> OWN_BITS), [top.sum(), np.count_nonzero(words.count)]])
             sums = own if sums is None else sums + own
@@ -176,7 +183,7 @@ def _totals(dealt: DataFrame, known: list[dict[str, np.ndarray]]) -> dict[str, n
 
     found = dealt.mapInArrow(measure, "slice int, sums binary").groupBy("slice").applyInPandas(add, "slice int, sums binary").collect()
     flat = np.concatenate([unpack(row.sums)[0] for row in sorted(found)] or [np.zeros(sum(TOTALS.values()))])
-    return dict(zip(TOTALS, np.split(flat, np.cumsum([*TOTALS.values()])[:-1]), strict=True))
+    return pack(*np.split(flat, np.cumsum([*TOTALS.values()])[:-1]))
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,13 +200,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     tasks = max(1, -(-size // TASK_BYTES))
     dealt = texts.mapInArrow(_deal(tasks), "task int, tokens binary").repartition(tasks, "task").sortWithinPartitions("task").checkpoint()
-    totals: list[dict[str, np.ndarray]] = []
+    totals: list[bytes] = []
     for _ in range(SWEEPS + 1):
         totals.append(_totals(dealt, totals))
-    shared = docs.sparkSession.sparkContext.broadcast(totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = _opened(totals)
         for words in _by_task(batches):
             samples = [words.chances(total, *seats)[2] for total, seats in zip(known, words.samples(known[:-1]), strict=True)]
             chance = np.log10(np.mean(samples[1 + FIRST_SAMPLES:], axis=0))
@@ -213,7 +219,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     scored = dealt.mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, counts double, score double").groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts", "score")])
-    n, v = int(totals[0]["customers"].sum()), int(totals[0]["words"][0])
+    first = _opened(totals[:1])[0]
+    n, v = int(first["customers"].sum()), int(first["words"][0])
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
                          (F.col("counts") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"), "score")
 
