@@ -43,9 +43,12 @@ def detect_mime(c) -> Column:
 
 
 def normalized_mime(c) -> Column:
-    """Declared MIME type without parameters (from the first ';'), trimmed and lower-cased."""
+    """Declared MIME type without parameters (from the first ';') or white space around it, lower-cased.
+
+    White space is Unicode's: tabs, line breaks and no-break spaces count.
+    """
     raw = _col(c)
-    return F.lower(F.trim(F.substring_index(raw, ";", 1)))
+    return F.lower(F.regexp_replace(F.substring_index(raw, ";", 1), r"(?U)^\s+|\s+$", ""))
 
 
 def base64_text(c) -> Column:

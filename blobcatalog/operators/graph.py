@@ -22,12 +22,11 @@ from blobcatalog.operators.skew import hot_keys, salted_join
 from blobcatalog.sources.storage import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node", item: str = "item",
-                         max_rounds: int = 200, **skew) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node", item: str = "item", **skew) -> DataFrame:
     """`(node, component)` for every node; component is the smallest node id of its group.
 
     `nodes` has a `node` column (every node appears once, linked or not); `edges` has
-    `node` and `item`.  Raises when labels have not settled after `max_rounds` rounds.
+    `node` and `item`.  Rounds go on until no label changes.
     """
     spark = nodes.sparkSession
     work_root(spark)
@@ -39,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     split = {"rows_per_split": 200_000, "max_hot_keys": 1000, "max_splits": 1024, **split}
     hot_nodes = hot_keys(links, node, **split).checkpoint(eager=True)
     hot_items = hot_keys(links, item, **split).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         item_label = salted_join(links, labels, node, how="inner", salt_by=item, hot=hot_nodes, **skew) \
             .groupBy(item).agg(F.min("label").alias("label"))
         node_label = salted_join(links, item_label, item, how="inner", salt_by=node, hot=hot_items, **skew) \
@@ -65,4 +64,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
             return nodes.select(node).distinct().join(labels, node, "left").select(
                 node, F.coalesce(F.col("label"), F.col(node)).alias("component")
             )
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -77,6 +77,8 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
     spark = df.sparkSession
     work_root(spark)
     is_ts = False
+    # Python would read timestamps in the session's time zone, where an hour may occur twice.
+    times = [f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)]
     staged = df.withColumn(_G, _group_key(group_cols))
     if value_col is not None:
         vtype = df.schema[value_col].dataType
@@ -84,6 +86,7 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
         staged = staged.withColumn(_V, F.unix_micros(value_col) if is_ts else F.col(value_col).cast("bigint"))
     else:
         staged = staged.withColumn(_V, F.lit(None).cast("bigint"))
+    staged = staged.withColumns({c: F.unix_micros(c) for c in times})
     # Without an explicit count the range exchange uses the session's shuffle partitions,
     # which adaptive execution may coalesce to fit the data.
     ranged = (staged.repartitionByRange(num_partitions, _G, *order_cols) if num_partitions
@@ -105,7 +108,7 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
     out_schema = T.StructType(
         [f for f in sorted_df.schema.fields if f.name not in (_G, _V)]
         + [T.StructField(RANK, T.LongType())]
-        + ([T.StructField(PRIOR_MAX, df.schema[value_col].dataType)] if value_col else [])
+        + ([T.StructField(PRIOR_MAX, T.LongType())] if value_col else [])
     )
     keep = [f.name for f in sorted_df.schema.fields if f.name not in (_G, _V)]
     with_value = value_col is not None
@@ -138,16 +141,17 @@ def segmented_scan(df: DataFrame, group_cols, order_cols, *, value_col: str | No
                     new_max = _max(new_max, state_max)
                 as_int = pd.array(np.where(np.isnan(prior), 0, prior).astype(np.int64), dtype="Int64")
                 as_int[np.isnan(prior)] = pd.NA
-                if is_ts:
-                    out[PRIOR_MAX] = pd.to_datetime(as_int.astype("float64"), unit="us", utc=True)
-                else:
-                    out[PRIOR_MAX] = as_int
+                out[PRIOR_MAX] = as_int
                 state_max = new_max
             state_n = int(last_mask.sum()) + (state_n if last_g == state_g else 0)
             state_g = last_g
             yield out
 
-    return sorted_df.mapInPandas(scan, out_schema), total
+    out = sorted_df.mapInPandas(scan, out_schema)
+    back = {c: F.timestamp_micros(c) for c in [*times, *([PRIOR_MAX] if is_ts else [])]}
+    if value_col and not is_ts:
+        back[PRIOR_MAX] = F.col(PRIOR_MAX).cast(df.schema[value_col].dataType)
+    return out.withColumns(back), total
 
 
 def rank_within_groups(df: DataFrame, group_cols, order_cols, rank_col: str = "rank",

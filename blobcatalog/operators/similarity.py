@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from blobcatalog.operators.ranking import rank_within_groups
 from blobcatalog.operators.skew import salted_join
 
+#: Products and quotients of a threshold may be off by less than this; true values differ by more.
+ROUNDING = 1e-9
+
 
 def jaccard_pairs(sets: DataFrame, *, entity: str = "entity", token: str = "token", threshold: float = 0.5,
                   **skew) -> DataFrame:
@@ -26,7 +29,7 @@ def jaccard_pairs(sets: DataFrame, *, entity: str = "entity", token: str = "toke
     weighted = salted_join(members, freq, token, how="inner", salt_by=entity, **skew)
     weighted = salted_join(weighted, sizes, entity, how="inner", salt_by=token, **skew)
     ranked = rank_within_groups(weighted, [entity], ["_freq", token], rank_col="_pos")
-    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold)) + F.lit(1)
+    prefix_len = F.col("_size") - F.ceil(F.col("_size") * F.lit(threshold) - F.lit(ROUNDING)) + F.lit(1)
     prefix = ranked.where(F.col("_pos") < prefix_len).select(entity, token, "_size")
 
     left = prefix.select(F.col(entity).alias("a"), token, F.col("_size").alias("size_a"))
@@ -34,7 +37,7 @@ def jaccard_pairs(sets: DataFrame, *, entity: str = "entity", token: str = "toke
     candidates = (
         salted_join(left, right, token, how="inner", salt_by="a", **skew)
         .where(F.col("a") < F.col("b"))
-        .where(F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b"))
+        .where(F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b") - F.lit(ROUNDING))
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
@@ -53,4 +56,4 @@ def jaccard_pairs(sets: DataFrame, *, entity: str = "entity", token: str = "toke
         F.count(F.lit(1)).alias("_inter")
     )
     jac = F.col("_inter") / (F.col("size_a") + F.col("size_b") - F.col("_inter"))
-    return shared.select("a", "b", jac.cast("double").alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold))
+    return shared.select("a", "b", jac.cast("double").alias("jaccard")).where(F.col("jaccard") >= F.lit(threshold - ROUNDING))

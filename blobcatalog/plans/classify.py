@@ -30,7 +30,7 @@ NUMERIC = ["f_log_size", "f_has_payload", "f_empty_payload", "f_has_ad"]
 def type_features(images: DataFrame) -> DataFrame:
     """row_key, label (NULL when unlabeled) and the feature columns."""
     key = object_key(META_LOCATION)
-    ext = F.lower(F.regexp_extract(F.substring_index(key, "?", 1), r"\.([A-Za-z0-9]{1,5})$", 1))
+    ext = F.lower(F.regexp_extract(F.substring_index(key, "?", 1), r"\.([A-Za-z0-9]+)$", 1))
     size = byte_length(IMAGE_ORIG)
     return images.select(
         ROW_KEY,

@@ -55,22 +55,13 @@ SELECT * FROM c WHERE n_rows >= 0.005 * (SELECT sum(n_rows) FROM c)
 """
 
 
-def key_split_points(table: DataFrame, n_ranges: int = 16, key: str = ROW_KEY, *,
-                     sample_size: int = 2_000_000, seed: int = 17) -> list[str]:
-    """`n_ranges - 1` keys (byte order) cutting the table into ranges of about equal size.
-
-    Tables of at most `sample_size` rows are ranked exactly.  Larger tables are ranked on
-    a Bernoulli sample of about `sample_size` keys; the rank error of a sample quantile is
-    then about 0.0004 N, far inside a 1% tolerance.  A segmented scan ranks the keys
-    without gathering them in one task, and only the chosen keys reach the Spark driver.
+def key_split_points(table: DataFrame, n_ranges: int = 16, key: str = ROW_KEY) -> list[str]:
+    """`n_ranges - 1` keys (byte order) cutting the table into ranges of equal size, give or take a row.
+
+    A segmented scan ranks all keys without gathering them in one task, and only the chosen
+    keys reach the Spark driver.
     """
-    keys = table.select(key)
-    n = keys.count()
-    if n == 0:
-        return []
-    if n > sample_size:
-        keys = keys.sample(withReplacement=False, fraction=sample_size / n, seed=seed)
-    ranked, total = segmented_scan(keys, [], [key])
+    ranked, total = segmented_scan(table.select(key), [], [key])
     if total == 0:
         return []
     targets = sorted({(i * total) // n_ranges for i in range(1, n_ranges)})

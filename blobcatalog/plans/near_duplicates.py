@@ -31,8 +31,8 @@ def _hash_params(n: int, seed: int = 12345):
 
 def _signature(payload: bytes, a: np.ndarray, b: np.ndarray, skip: int, chunk: int = 1 << 16) -> list[int]:
     data = np.frombuffer(payload, dtype=np.uint8)[skip:]
-    if data.size < 4:
-        data = np.pad(data, (0, 4 - data.size))
+    if data.size < 4:  # the padding tells the length, so short payloads differ as their bytes do
+        data = np.pad(data, (0, 4 - data.size), constant_values=255 - data.size)
     grams = (data[:-3].astype(np.uint64) << 24) | (data[1:-2].astype(np.uint64) << 16) \
         | (data[2:-1].astype(np.uint64) << 8) | data[3:].astype(np.uint64)
     # Repeated 4-grams need no removal: they cannot change a minimum.
@@ -55,7 +55,7 @@ def minhash_column(column, n_hashes: int, skip: int):
     return pandas_udf(sig, "array<bigint>")(column)
 
 
-def near_duplicate_groups(images: DataFrame, *, bands: int = 8, rows_per_band: int = 4, skip_header: int = 8) -> DataFrame:
+def near_duplicate_groups(images: DataFrame, *, bands: int = 8, rows_per_band: int = 4, skip_header: int = 0) -> DataFrame:
     """`(row_key, group_key, n_in_group)` for payload rows with at least one near duplicate.
 
     `skip_header` leading bytes (the format signature) are left out of the shingles so all

@@ -144,11 +144,13 @@ def mimetype_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_DECLARED_SQL = r"lower(regexp_replace(split_part(meta_mimetype, ';', 1), '^[\s\x0b\p{Z}]+|[\s\x0b\p{Z}]+$', '', 'g'))"
+
 MIMETYPE_MISMATCH_SQL = f"""
 SELECT row_key, meta_mimetype AS declared, {_DETECT_SQL} AS detected FROM images
 WHERE octet_length(image_orig) > 0
-  AND length(lower(trim(split_part(meta_mimetype, ';', 1)))) > 0
-  AND lower(trim(split_part(meta_mimetype, ';', 1))) <> {_DETECT_SQL}
+  AND length({_DECLARED_SQL}) > 0
+  AND {_DECLARED_SQL} <> {_DETECT_SQL}
 """
 
 

@@ -43,6 +43,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; work tables go there")
         root = tempfile.mkdtemp(prefix="blobcatalog-work-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -134,7 +134,7 @@ def test_blank_is_unicode_white_space(spark):
     assert [r.b for r in df.select(non_blank("v").alias("b")).collect()] == [False, False, True, False, False]
 
 
-def test_split_points_cut_equal_ranges_exactly_and_by_sample(spark):
+def test_split_points_cut_equal_ranges_exactly(spark):
     from blobcatalog.plans.estimates import key_split_points
 
     keys = spark.createDataFrame([(str(i),) for i in range(1, 3001)], "row_key string")
@@ -148,7 +148,3 @@ def test_split_points_cut_equal_ranges_exactly_and_by_sample(spark):
     exact = key_split_points(keys, 16)
     assert len(exact) == 15 and exact == sorted(exact)
     assert max(sizes(exact)) - min(sizes(exact)) <= 1
-    # A sample of half the keys: sample quantiles stay within a few percent of N.
-    sampled = key_split_points(keys, 16, sample_size=1500)
-    assert len(sampled) == 15 and sampled == sorted(sampled)
-    assert all(abs(n - 3000 / 16) <= 0.03 * 3000 for n in sizes(sampled))
