@@ -22,7 +22,8 @@ from blobcatalog.operators.skew import hot_keys, salted_join
 from blobcatalog.sources.storage import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node", item: str = "item", **skew) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "node", item: str = "item",
+                         shares: int | None = None) -> DataFrame:
     """`(node, component)` for every node; component is the smallest node id of its group.
 
     `nodes` has a `node` column (every node appears once, linked or not); `edges` has
@@ -34,14 +35,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
     # Only linked nodes take part in the rounds; a node without links is its own component.
     labels = links.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
     # The links never change, so their hot nodes and items are found once, not every round.
-    split = {k: skew[k] for k in ("rows_per_split", "max_hot_keys", "max_splits") if k in skew}
-    split = {"rows_per_split": 200_000, "max_hot_keys": 1000, "max_splits": 1024, **split}
-    hot_nodes = hot_keys(links, node, **split).checkpoint(eager=True)
-    hot_items = hot_keys(links, item, **split).checkpoint(eager=True)
+    hot_nodes = hot_keys(links, node, shares=shares).checkpoint(eager=True)
+    hot_items = hot_keys(links, item, shares=shares).checkpoint(eager=True)
     while True:
-        item_label = salted_join(links, labels, node, how="inner", salt_by=item, hot=hot_nodes, **skew) \
+        item_label = salted_join(links, labels, node, how="inner", salt_by=item, hot=hot_nodes) \
             .groupBy(item).agg(F.min("label").alias("label"))
-        node_label = salted_join(links, item_label, item, how="inner", salt_by=node, hot=hot_items, **skew) \
+        node_label = salted_join(links, item_label, item, how="inner", salt_by=node, hot=hot_items) \
             .groupBy(node).agg(F.min("label").alias("new_label"))
         proposed = labels.join(node_label, node, "left").select(
             node,
@@ -49,11 +48,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, *, node: str = "nod
             F.col("label").alias("_old"),
         )
         # Pointer jumping: a node may take its label's own label, which halves the length
-        # of label chains each round (labels are node ids of the same component).  The
-        # lookup side holds one row per node; a label shared by a huge component is a hot
-        # key on the probe side only, which adaptive execution splits at run time.
+        # of label chains each round (labels are node ids of the same component).  A label
+        # that a huge component shares is a hot key, which is split like the others.
         grand = proposed.select(F.col(node).alias("label"), F.col("label").alias("_grand"))
-        updated = proposed.join(grand, "label", "left").select(
+        hot_labels = hot_keys(labels, "label", shares=shares)
+        updated = salted_join(proposed, grand, "label", salt_by=node, hot=hot_labels).select(
             node,
             F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
             F.col("_old"),

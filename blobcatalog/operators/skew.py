@@ -10,31 +10,32 @@ over every partition instead of piling up in the one that NULL hashes to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 SPLITS = "_splits"
 
 
-def hot_keys(left: DataFrame, key: str, *, rows_per_split: int, max_hot_keys: int,
-             max_splits: int) -> DataFrame:
-    """(key, _splits) for the heaviest keys holding more than `rows_per_split` rows.
+def key_shares(spark: SparkSession) -> int:
+    """How many shares the rows of a skew-safe join are cut into: four for each shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    At most `max_hot_keys` rows -- a fixed bound, so the result may be broadcast.  The
-    count is a partial aggregate: each task sends one row per key, not its rows.
+
+def hot_keys(left: DataFrame, key: str, *, shares: int | None = None) -> DataFrame:
+    """(key, _splits) for every key that holds more than one of `shares` equal parts of the rows.
+
+    Fewer than `shares` keys can do so, whatever the data, so the result may be broadcast.
+    The count is a partial aggregate: each task sends one row per key, not its rows.
     """
+    shares = shares or key_shares(left.sparkSession)
     counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > F.lit(rows_per_split)).orderBy(F.desc("_n"), F.asc(key)).limit(max_hot_keys)
-    return heavy.select(
-        key,
-        F.least(F.lit(max_splits), F.ceil(F.col("_n") / F.lit(rows_per_split))).cast("int").alias(SPLITS),
-    )
+    parts = F.col("_n") * F.lit(shares) / counts.agg(F.sum("_n")).scalar()
+    return counts.select(key, F.ceil(parts).cast("int").alias(SPLITS)).where(F.col(SPLITS) > 1)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, *, how: str = "left",
-                salt_by: str = "row_key", rows_per_split: int = 200_000, max_hot_keys: int = 1000,
-                max_splits: int = 1024, hot: DataFrame | None = None) -> DataFrame:
+                salt_by: str = "row_key", shares: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Join `left` to `right` on `key`, splitting hot keys of `left` across tasks.
 
     `right` must hold at most one row per key (a lookup table).  `how` is 'inner', 'left'
@@ -44,7 +45,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, *, how: str = "left
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
-        hot = hot_keys(left, key, rows_per_split=rows_per_split, max_hot_keys=max_hot_keys, max_splits=max_splits)
+        hot = hot_keys(left, key, shares=shares)
     hot = F.broadcast(hot)
     salt_hash = F.xxhash64(F.col(salt_by))
     salted_left = left.join(hot, key, "left").withColumn(

@@ -38,9 +38,22 @@ def read_manifest(source, spark: SparkSession | None = None) -> DataFrame:
     return parse_manifest(source)
 
 
+def run_manifest_parse(lines: DataFrame, out_path: str, quarantine_path: str) -> JobRun:
+    """Write usable lines to one table and malformed or keyless ones, with their status, to another."""
+    parsed = parse_manifest(lines)
+    good, good_obs = observed(parsed.where(F.col("status") == "ok"), "parsed", lines=True)
+    good.write.mode("errorifexists").parquet(out_path)
+    held, held_obs = observed(parsed.where(F.col("status") != "ok"), "quarantine",
+                              malformed=F.col("status") == "malformed", no_key=F.col("status") == "no_key")
+    held.write.mode("errorifexists").parquet(quarantine_path)
+    return JobRun(out_path, {"parsed": counts(good_obs), "quarantine": counts(held_obs)})
+
+
 def manifest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every manifest line parsed and classified."""
-    return parse_manifest(read_table(spark, data_dir, "manifest_lines"))
+    """Every manifest line parsed and classified, read back from the usable and the quarantined lines."""
+    out = new_work_dir(spark, "manifest_parse")
+    run_manifest_parse(read_table(spark, data_dir, "manifest_lines"), out, out + "-quarantine")
+    return spark.read.parquet(out).unionByName(spark.read.parquet(out + "-quarantine"))
 
 
 _PIECES_SQL = "list_filter(string_split(value, ','), lambda x: x <> '')"

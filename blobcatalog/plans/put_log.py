@@ -79,8 +79,11 @@ def run_put_validation(puts: DataFrame, valid_path: str, quarantine_path: str) -
 
 
 def put_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every put: ok, bad_size (non-decimal size) or unknown_column."""
-    return validate_puts(read_table(spark, data_dir, "cell_puts")).select("put_seq", "status")
+    """Status of every put, read back from the tables of valid and of quarantined puts."""
+    out = new_work_dir(spark, "put_log_validate")
+    run_put_validation(read_table(spark, data_dir, "cell_puts"), out, out + "-quarantine")
+    valid = spark.read.parquet(out).select("put_seq", F.lit("ok").alias("status"))
+    return valid.unionByName(spark.read.parquet(out + "-quarantine").select("put_seq", "status"))
 
 
 PUT_LOG_VALIDATE_SQL = """
@@ -119,11 +122,12 @@ def cell_updates(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn latest cell values into catalog updates and quarantined size values.
 
     Returns `(updates, quarantine)`: updates hold row_key and the five metadata columns
-    (NULL = not written); a winning meta:size value that is not a decimal number writes
-    nothing and goes to the quarantine instead.
+    (NULL = not written); a winning meta:size value that is not a decimal number, or too
+    large for the column, writes nothing and goes to the quarantine instead.
     """
     known = latest.where(F.col("column_name").isin(*CELL_NAME_TO_COLUMN))
-    bad = (F.col("column_name") == "meta:size") & ~is_decimal("value")
+    fits = is_decimal("value") & F.expr("try_cast(value AS BIGINT)").isNotNull()
+    bad = (F.col("column_name") == "meta:size") & ~fits
     quarantine = known.where(bad).withColumn("status", F.lit("bad_size"))
     good = known.where(~bad)
     pivoted = good.groupBy(ROW_KEY).pivot("column_name", list(CELL_NAME_TO_COLUMN)).agg(F.first("value"))

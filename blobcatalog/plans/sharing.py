@@ -88,7 +88,7 @@ def ads_sharing_payloads(spark: SparkSession, data_dir: str, **skew) -> DataFram
     right = pairs.select(F.col("ads_id").alias("ad_b"), "digest")
     joined = salted_join(left, right, "digest", how="inner", salt_by="ad_a", **skew)
     return joined.where(F.col("ad_a") < F.col("ad_b")).groupBy("ad_a", "ad_b").agg(
-        F.count_distinct("digest").alias("n_shared")
+        F.count(F.lit(1)).alias("n_shared")
     )
 
 

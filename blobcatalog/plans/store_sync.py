@@ -28,6 +28,7 @@ from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
 from blobcatalog.plans.estimates import key_split_points
 from blobcatalog.plans.merge import column_writes
+from blobcatalog.plans.sharing import payload_digest
 from blobcatalog.schema import IMAGE_ORIG, META_ADS_ID, META_COLUMNS, META_LOCATION, ROW_KEY
 from blobcatalog.sources.storage import committed, new_work_dir, path_exists, write_snapshot
 from blobcatalog.sources.tables import read_table
@@ -118,14 +119,28 @@ FROM (SELECT *, CASE WHEN {_VISIBLE_SQL} AND length({_KEY_SQL}) > 0 THEN {_KEY_S
 LEFT JOIN bucket_objects o ON i.fk = o.object_key
 """
 
-def _read_plan(spark: SparkSession, out_path: str):
-    rows = spark.read.text(f"{out_path}/_plan").collect()
-    return json.loads("".join(r.value for r in rows))["splits"]
+def _write_note(spark: SparkSession, path: str, note) -> None:
+    """Write a small JSON value as a text dataset of one line."""
+    spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.mode("errorifexists").text(path)
 
 
-def _write_plan(spark: SparkSession, out_path: str, splits) -> None:
-    doc = json.dumps({"splits": splits})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out_path}/_plan")
+def _read_note(spark: SparkSession, path: str):
+    return json.loads(spark.read.text(path).first().value)
+
+
+def _read_splits(spark: SparkSession, out_path: str) -> list[str] | None:
+    """The recorded split keys, or None when no plan has been committed yet."""
+    plans = _committed_attempts(spark, f"{out_path}/_plan")
+    return _read_note(spark, plans[0]) if plans else None
+
+
+def _counters_path(attempt: str) -> str:
+    return attempt.replace("/attempt=", "/counters=")
+
+
+def _finished_attempts(spark: SparkSession, range_dir: str) -> list[str]:
+    """Attempts at a range whose rows and counters are both committed."""
+    return [a for a in _committed_attempts(spark, range_dir) if committed(spark, _counters_path(a))]
 
 
 def _committed_attempts(spark: SparkSession, range_dir: str) -> list[str]:
@@ -148,55 +163,53 @@ def run_resumable_import(images: DataFrame, objects: DataFrame, out_path: str, *
 
     The first run cuts the key space into `n_ranges` ranges of equal size and records the
     split keys under `out_path`.  Each range is a separate Spark write into its own fresh
-    attempt folder; a range counts as done once an attempt holds Spark's commit marker, so
-    half-written attempts of a stopped run are simply ignored.  A rerun with the same
+    attempt folder; a range counts as done once Spark has committed both an attempt's rows
+    and its counters, so half-written attempts of a stopped run, at a range or at the split
+    keys, are simply ignored.  A rerun with the same
     output path reads the recorded splits, skips committed ranges and writes the rest.
     `max_ranges` limits how many ranges this run commits (a time-boxed run).  The result
     is complete when every range is committed; `resumable_snapshot` reads it back.
     Counters are stored beside each committed range, so the totals cover each row once.
     """
     spark = images.sparkSession
-    if committed(spark, f"{out_path}/_plan"):
-        splits = _read_plan(spark, out_path)
-    else:
+    splits = _read_splits(spark, out_path)
+    if splits is None:
         splits = key_split_points(images, n_ranges)
-        _write_plan(spark, out_path, splits)
+        _write_note(spark, f"{out_path}/_plan/attempt={uuid.uuid4().hex[:12]}", splits)
     bounds = [None, *splits, None]
     written = 0
     totals: dict[str, int] = {}
     for i in range(len(bounds) - 1):
         range_dir = f"{out_path}/range={i:05d}"
-        attempts = _committed_attempts(spark, range_dir)
+        attempts = _finished_attempts(spark, range_dir)
         if not attempts:
             if max_ranges is not None and written >= max_ranges:
                 continue
             part = scan_key_range(images, bounds[i], bounds[i + 1])
             attempt = f"{range_dir}/attempt={uuid.uuid4().hex[:12]}"
             run = run_payload_import(part, objects, attempt, **skew)
-            spark.createDataFrame([(json.dumps(run.counters["import"]),)], "value string").coalesce(1) \
-                .write.mode("errorifexists").text(attempt + "-counters")
+            _write_note(spark, _counters_path(attempt), run.counters["import"])
             written += 1
             attempts = [attempt]
-        counter_path = attempts[0] + "-counters"
-        if committed(spark, counter_path):
-            for k, v in json.loads(spark.read.text(counter_path).first().value).items():
-                totals[k] = totals.get(k, 0) + int(v)
+        for k, v in _read_note(spark, _counters_path(attempts[0])).items():
+            totals[k] = totals.get(k, 0) + int(v)
     return JobRun(out_path, {"import": totals})
 
 
 def resumable_complete(spark: SparkSession, out_path: str) -> bool:
-    if not committed(spark, f"{out_path}/_plan"):
-        return False
-    n = len(_read_plan(spark, out_path)) + 1
-    return all(_committed_attempts(spark, f"{out_path}/range={i:05d}") for i in range(n))
+    splits = _read_splits(spark, out_path)
+    return splits is not None and all(
+        _finished_attempts(spark, f"{out_path}/range={i:05d}") for i in range(len(splits) + 1))
 
 
 def resumable_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The finished snapshot of a resumable import: one committed attempt per range."""
-    n = len(_read_plan(spark, out_path)) + 1
+    splits = _read_splits(spark, out_path)
+    if splits is None:
+        raise RuntimeError(f"{out_path} holds no committed plan yet")
     paths = []
-    for i in range(n):
-        attempts = _committed_attempts(spark, f"{out_path}/range={i:05d}")
+    for i in range(len(splits) + 1):
+        attempts = _finished_attempts(spark, f"{out_path}/range={i:05d}")
         if not attempts:
             raise RuntimeError(f"range {i} of {out_path} is not committed yet")
         paths.append(attempts[0])
@@ -325,14 +338,16 @@ JOIN bucket_objects o ON i.k = o.object_key WHERE {_NONBLANK} AND octet_length(o
 
 
 def roundtrip_check(spark: SparkSession, export_path: str, rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Decode exported lines and compare them with the store's bytes for the same rows."""
-    back = read_base64_tsv(spark, export_path)
-    expected = lookup_objects(rows, objects).select(ROW_KEY, F.col("content").alias("_expected"))
-    joined = back.join(expected, ROW_KEY, "left")
-    return joined.select(
-        ROW_KEY, byte_length("content").alias("n_bytes"),
-        F.coalesce(F.col("content") == F.col("_expected"), F.lit(False)).alias("matches"),
-    )
+    """Decode exported lines and compare them with the store's bytes for the same rows.
+
+    Digests are compared, so no object bytes are shuffled.  A damaged line does not match.
+    """
+    back = read_base64_tsv(spark, export_path).select(
+        ROW_KEY, byte_length("content").alias("n_bytes"), payload_digest("content").alias("_digest"))
+    store = objects.select("object_key", payload_digest("content").alias("_expected"))
+    expected = salted_join(rows, store, "object_key", how="inner").select(ROW_KEY, "_expected")
+    matches = F.coalesce(F.col("_digest") == F.col("_expected"), F.lit(False))
+    return back.join(expected, ROW_KEY, "left").select(ROW_KEY, "n_bytes", matches.alias("matches"))
 
 
 def export_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,16 +466,19 @@ WHERE {_NONBLANK} AND k NOT IN (SELECT object_key FROM bucket_objects)
 
 
 def stored_vs_store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose stored payload differs from the bytes of the object their location names."""
+    """Rows whose stored payload differs from the bytes of the object their location names.
+
+    Lengths and digests are compared, so no payload bytes are shuffled.
+    """
     images = read_table(spark, data_dir, "images", [ROW_KEY, IMAGE_ORIG, META_LOCATION])
     objects = read_table(spark, data_dir, "bucket_objects")
     rows = images.where(payload_present(IMAGE_ORIG)).select(
-        ROW_KEY, IMAGE_ORIG, object_key(META_LOCATION).alias("object_key")
+        ROW_KEY, object_key(META_LOCATION).alias("object_key"), byte_length(IMAGE_ORIG).alias("stored_bytes"),
+        payload_digest().alias("_stored"),
     ).where(non_blank("object_key"))
-    looked = lookup_objects(rows, objects, how="inner")
-    return looked.where(F.col(IMAGE_ORIG) != F.col("content")).select(
-        ROW_KEY, "object_key", byte_length(IMAGE_ORIG).alias("stored_bytes"), F.col("n_bytes").alias("object_bytes")
-    )
+    store = objects.select("object_key", byte_length("content").alias("object_bytes"), payload_digest("content").alias("_object"))
+    return salted_join(rows, store, "object_key", how="inner").where(F.col("_stored") != F.col("_object")).select(
+        ROW_KEY, "object_key", "stored_bytes", "object_bytes")
 
 
 STORED_VS_STORE_DRIFT_SQL = f"""

@@ -26,12 +26,10 @@ def write_base64_tsv(lines: DataFrame, path: str, *, key: str = "row_key", line:
 
 
 def read_base64_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read export lines back: `row_key` (text before the first tab) and decoded `content`."""
-    raw = spark.read.text(path)
-    return (
-        raw.where(F.instr("value", "\t") > 0)
-        .select(
-            F.expr("substring(value, 1, instr(value, '\t') - 1)").alias("row_key"),
-            F.unbase64(F.expr("substring(value, instr(value, '\t') + 1)")).alias("content"),
-        )
-    )
+    """Read export lines back: `row_key` (text before the first tab) and decoded `content`.
+
+    Damaged lines stay: `content` is NULL where a line has no tab or its rest is not base64.
+    """
+    encoded = F.when(F.instr("value", "\t") > 0, F.expr("substring(value, instr(value, '\t') + 1)"))
+    return spark.read.text(path).select(F.substring_index("value", "\t", 1).alias("row_key"),
+                                        F.try_to_binary(encoded, F.lit("base64")).alias("content"))

@@ -169,13 +169,12 @@ IMPORT_SCHEMA = T.StructType([
 
 
 def stream_manifest_import(spark: SparkSession, data_dir: str, out_dir: str, store,
-                           max_files_per_trigger: int | None = None, broadcast_keys_limit: int = 100_000):
+                           max_files_per_trigger: int | None = None):
     """Import objects listed by manifest lines arriving as a stream into `out_dir/rows`.
 
-    Each micro-batch first looks up only the keys it names: when the batch names at most
-    `broadcast_keys_limit` distinct keys (counted on the batch), those keys are broadcast
-    into a scan of the store, so the store is filtered where it lies instead of being
-    shuffled for every batch; larger batches use the skew-safe join.  A URI store is read
+    Each micro-batch first cuts the store down to the keys it names, then attaches the
+    objects with the skew-safe join; Spark broadcasts the keys when they are few, which
+    filters the store where it lies.  A URI store is read
     directly.  Every batch is written to its own attempt folder and readers take one
     committed attempt per batch, so a restart neither loses nor repeats a line's row;
     repeated lines still give repeated rows.
@@ -190,10 +189,7 @@ def stream_manifest_import(spark: SparkSession, data_dir: str, out_dir: str, sto
                 rows = fetch_objects(batch, store, salt_by=_manifest.LINE_ID).where(F.col("found"))
             else:
                 keys = batch.select("object_key").distinct()
-                if keys.count() <= broadcast_keys_limit:
-                    needed = store.join(F.broadcast(keys), "object_key", "left_semi")
-                else:
-                    needed = store
+                needed = store.join(keys, "object_key", "left_semi")
                 rows = lookup_objects(batch, needed, how="inner", salt_by=_manifest.LINE_ID)
             write_batch(rows.select("date_time", "object_key", "content"), f"{out_dir}/rows", batch_id)
         finally:

@@ -3,6 +3,7 @@
 import re
 
 from blobcatalog.operators.selection import resolve_object_keys
+from blobcatalog.operators.skew import hot_keys
 from blobcatalog.plans import ad_index, catalog_scans, store_sync
 from conftest import data_dir
 
@@ -47,10 +48,16 @@ def test_export_reads_payload_from_the_store_only(spark):
 
 
 def test_hot_key_broadcast_is_bounded(spark):
-    images = _images(spark)
-    objects = spark.read.parquet(f"{data_dir('sf0.01')}/bucket_objects.parquet")
-    text = _formatted(store_sync.import_payloads(images, objects))
-    assert "TakeOrderedAndProject" in text and "Arguments: 1000," in text
+    # Even when all keys are equally frequent, fewer keys than shares can be hot.
+    rows = spark.range(19_800).selectExpr("id % 99 AS k")
+    assert hot_keys(rows, "k", shares=100).count() == 99
+    assert hot_keys(rows, "k", shares=99).count() == 0
+
+
+def test_drift_report_ships_digests_not_bytes(spark):
+    text = _formatted(store_sync.stored_vs_store_drift(spark, data_dir("sf0.01")))
+    exchanges = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\]]*)\]", text)
+    assert exchanges and all("content" not in e and "image_orig" not in e for e in exchanges)
 
 
 def test_size_report_ships_lengths_not_bytes(spark):

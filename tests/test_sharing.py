@@ -47,7 +47,7 @@ def test_components_match_union_find(spark, folder):
     d = data_dir(folder)
     images = spark.read.parquet(f"{d}/images.parquet")
     ads = sorted({r.meta_ads_id for r in images.collect() if r.meta_ads_id})
-    by_obj = q.ad_components_shared_objects(spark, d, rows_per_split=2, max_splits=3)
+    by_obj = q.ad_components_shared_objects(spark, d, shares=500)
     keyed = q._usable_keys(images).collect()
     counts = {}
     for r in keyed:
@@ -81,7 +81,7 @@ def test_jaccard_pairs_match_brute_force_on_made_up_sets(spark):
     sets = {f"e{i:03d}": {f"t{rnd.randrange(40)}" for _ in range(rnd.randrange(1, 9))} | {"common"}
             for i in range(120)}
     df = spark.createDataFrame([(e, t) for e, ts in sets.items() for t in ts], "entity string, token string")
-    got = {(r.a, r.b): r.jaccard for r in jaccard_pairs(df, threshold=0.5, rows_per_split=20).collect()}
+    got = {(r.a, r.b): r.jaccard for r in jaccard_pairs(df, threshold=0.5, shares=50).collect()}
     want = {}
     for a, b in itertools.combinations(sorted(sets), 2):
         j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])

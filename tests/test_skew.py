@@ -5,7 +5,7 @@ import contextlib
 from pyspark.sql import functions as F
 
 from blobcatalog.operators.ranking import rank_within_groups
-from blobcatalog.operators.skew import salted_join
+from blobcatalog.operators.skew import hot_keys, salted_join
 
 
 @contextlib.contextmanager
@@ -43,7 +43,7 @@ def test_salted_join_bounds_the_largest_task(spark):
     rows, store = _skewed(spark)
     with plain_shuffles(spark):
         plain = rows.join(store, "object_key", "left")
-        salted = salted_join(rows, store, "object_key", how="left", rows_per_split=1_000)
+        salted = salted_join(rows, store, "object_key", how="left", shares=30)
         assert salted.count() == plain.count() == 30_000
         assert sorted(map(tuple, salted.select("row_key", "content").collect())) == \
             sorted(map(tuple, plain.select("row_key", "content").collect()))
@@ -54,6 +54,14 @@ def test_salted_join_bounds_the_largest_task(spark):
         assert salted_max <= plain_max / 2
 
 
+def test_every_hot_key_is_split(spark):
+    # Made-up rows: 1,500 keys hold ten rows each, next to 15,000 keys of one row.
+    rows = spark.range(30_000).selectExpr("if(id < 15000, id % 1500, id) AS k")
+    hot = hot_keys(rows, "k", shares=6_000).collect()
+    assert sorted(r.k for r in hot) == list(range(1500))
+    assert {r["_splits"] for r in hot} == {2}
+
+
 def test_ranks_of_a_hot_group_are_spread(spark):
     rows, _ = _skewed(spark)
     ranked = rank_within_groups(rows, ["object_key"], ["row_key"], num_partitions=16)

@@ -36,8 +36,8 @@ def _tables(spark, folder="sf0.01"):
 
 def test_salted_import_equals_plain_import(spark):
     images, objects = _tables(spark)
-    salted = q.import_payloads(images, objects, rows_per_split=3, max_splits=4)
-    plain = q.import_payloads(images, objects, rows_per_split=10**9)
+    salted = q.import_payloads(images, objects, shares=300)
+    plain = q.import_payloads(images, objects, shares=1)
     assert salted.count() == images.count()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
@@ -185,3 +185,33 @@ def test_resume_ignores_a_half_written_attempt(spark, tmp_path):
     assert final.count() == images.count()
     assert final.exceptAll(whole).count() == 0 and whole.exceptAll(final).count() == 0
     assert run.counters["import"]["rows_written"] == images.count()
+
+
+@pytest.mark.parametrize("part", ["_plan/attempt=", "counters="])
+def test_resume_after_a_stop_before_a_note_is_written(spark, tmp_path, monkeypatch, part):
+    images, objects = _tables(spark, "odd")
+    out, write = str(tmp_path / "resumable"), q._write_note
+
+    def stop(session, path, note):
+        if part in path:
+            # What a stopped write leaves behind: a folder without a commit marker.
+            write(session, path + "/_temporary/0", note)
+            raise KeyboardInterrupt
+        write(session, path, note)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(q, "_write_note", stop)
+        q.run_resumable_import(images, objects, out, n_ranges=3)
+    run = q.run_resumable_import(images, objects, out, n_ranges=3)
+    assert q.resumable_snapshot(spark, out).count() == images.count()
+    assert run.counters["import"]["rows_written"] == images.count()
+
+
+def test_damaged_export_lines_do_not_match(spark, tmp_path):
+    # Made-up export: one sound line, one without a tab, one whose rest is not base64.
+    lines = ["1\t" + base64.b64encode(b"abc").decode(), "2", "3\t%%%"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(str(tmp_path / "lines"))
+    rows = spark.createDataFrame([(k, "a") for k in "123"], "row_key string, object_key string")
+    objects = spark.createDataFrame([("a", b"abc")], "object_key string, content binary")
+    got = q.roundtrip_check(spark, str(tmp_path / "lines"), rows, objects).collect()
+    assert sorted(map(tuple, got)) == [("1", 3, True), ("2", None, False), ("3", None, False)]
