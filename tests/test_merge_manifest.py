@@ -55,3 +55,15 @@ def test_merge_twice_changes_nothing_and_counts_add_up(spark, tmp_path):
     run = g.run_merge_column(source, target, str(tmp_path / "m"))
     assert run.counters["scan"]["values_copied"] == c.copied
     assert run.counters["write"]["rows_written"] == target.count() + c.inserted
+
+
+def test_unusable_manifest_lines_are_kept_apart(spark, tmp_path):
+    from blobcatalog.plans.manifest import run_manifest_parse
+
+    # Made-up lines: usable, without an object key, and with one piece only.
+    lines = spark.createDataFrame([("s3://b/a.jpg,2015",), ("s3://b/,2015",), ("alone",)], "value string")
+    run = run_manifest_parse(lines, str(tmp_path / "ok"), str(tmp_path / "held"))
+    assert [r.object_key for r in spark.read.parquet(str(tmp_path / "ok")).collect()] == ["a.jpg"]
+    held = spark.read.parquet(str(tmp_path / "held")).collect()
+    assert sorted((r.value, r.status) for r in held) == [("alone", "malformed"), ("s3://b/,2015", "no_key")]
+    assert run.counters == {"parsed": {"lines": 1}, "quarantine": {"malformed": 1, "no_key": 1}}

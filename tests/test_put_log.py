@@ -83,3 +83,12 @@ def test_validation_splits_valid_and_quarantined_puts(spark, tmp_path):
     assert {r.put_seq for r in ok.collect()} == {k for k, v in statuses.items() if v == "ok"}
     assert {(r.put_seq, r.status) for r in bad.collect()} == {(k, v) for k, v in statuses.items() if v != "ok"}
     assert ok.count() + bad.count() == len(statuses)
+
+
+def test_sizes_too_large_for_the_column_are_quarantined(spark):
+    # Made-up cells: both sizes are decimal, the second does not fit in 64 bits.
+    cells = spark.createDataFrame([("1", "meta:size", "12"), ("2", "meta:size", "9" * 30)],
+                                  "row_key string, column_name string, value string")
+    updates, quarantine = q.cell_updates(cells)
+    assert [(r.row_key, r.meta_size) for r in updates.collect()] == [("1", 12)]
+    assert [(r.row_key, r.status) for r in quarantine.collect()] == [("2", "bad_size")]
