@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blobcatalog.llm.words import words
+from blobcatalog.operators.skew import hot_keys, salted_join
 from blobcatalog.sources.storage import work_root
 from blobcatalog.sources.tables import read_table
 
@@ -97,7 +98,11 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float], *, key: str = "d
         (F.col("budget") % F.col("tokens")).alias("_left"),
         # The order is cut into slices of about SLICE_DOCS documents: only the one in which the prefix ends is sorted.
         F.greatest(F.lit(0), F.ceil(F.log2(F.col("docs") / SLICE_DOCS))).cast("int").alias("_bits")).checkpoint()
-    placed = plain.join(leaves, LEVELS, "left").withColumn("_order", _order(F.col(key), F.col("_epochs"), seed))
+    # A leaf may hold a third of all documents, so large ones are split in both joins.
+    leaf = F.struct(*LEVELS).alias("_leaf")
+    by_leaf = plain.select("*", leaf)
+    hot = hot_keys(by_leaf, "_leaf").checkpoint()
+    placed = salted_join(by_leaf, leaves.select(leaf, "_epochs", "_left", "_bits"), "_leaf", salt_by=key, hot=hot).withColumn("_order", _order(F.col(key), F.col("_epochs"), seed))
     slice_ = F.call_function("shiftright", F.col("_order"), F.lit(63) - F.col("_bits"))
     sliced = placed.where(F.col("_left") > 0).select(*LEVELS, "_left", "_order", slice_.alias("_slice"), F.col(tokens).alias("_tokens"))
     before = Window.partitionBy(*LEVELS).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +115,7 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float], *, key: str = "d
         .withColumn("_done", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0))) \
         .where(F.col("_done") < F.col("_left")).groupBy(*LEVELS).agg(F.max("_order").alias("_end"))
     used = F.coalesce(F.col("_epochs"), F.lit(0)) + F.when(F.col("_order") <= F.col("_end"), 1).otherwise(0)
-    return placed.join(ends, LEVELS, "left").select(*plain.columns, used.alias("copies"))
+    return salted_join(placed, ends.select(leaf, "_end"), "_leaf", salt_by=key, hot=hot).select(*plain.columns, used.alias("copies"))
 
 
 def with_sources(docs: DataFrame) -> DataFrame:
