@@ -84,6 +84,30 @@ def test_passages_are_found_with_their_place(spark, data_dir):
     assert (found[5, 4].start_word, found[5, 4].n_words, found[5, 4].source_word) == (120, 70, 20)
 
 
+def test_passages_with_a_changed_word_equal_a_search_of_all_stretches():
+    runs = passages.MIN_RUNS
+
+    def numbers(words):
+        return np.array([hash(tuple(words[i:i + 5])) for i in range(len(words) - 4)])
+
+    def alike(a, b):
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    for n in (50, 60):
+        words = list(range(n))
+        other = numbers(words)
+        stretches = [set(other[c:d].tolist()) for c in range(len(other)) for d in range(c + runs, len(other) + 1)]
+        for at in range(n):
+            own = numbers(words[:at] + [-1] + words[at + 1:])
+            shared = np.isin(own, other)
+            want = max(b - a for a in range(len(own)) for b in range(a + runs, len(own) + 1)
+                       if (b - a == runs or shared[a] and shared[b - 1]) and any(alike(set(own[a:b].tolist()), s) for s in stretches))
+            # The same within other text on both sides.
+            around = [numbers([*range(k, k + 100), *w, *range(k + 100, k + 200)]) for k, w in ((1000, words[:at] + [-1] + words[at + 1:]), (2000, words))]
+            assert [b - a for a, b, *_ in passages._compare(own, other, 80)] == [want], (n, at)
+            assert [b - a for a, b, *_ in passages._compare(*around, 80)] == [want], (n, at)
+
+
 def test_compact_windows_are_the_wide_subtrees():
     values = np.random.default_rng(5).permutation(200).astype(np.uint64) << np.uint64(30)
     bounds, want = np.array([0, 0, 90, 93, 200]), set()
