@@ -45,13 +45,23 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
         .drop("_need", "_full")
 
 
+def _left_out(targets: dict[tuple[str, ...], float], depth: int) -> Column:
+    """Whether a leaf lies in a node below `depth` whose target is 0."""
+    out = F.lit(False)
+    for path, weight in targets.items():
+        if len(path) > depth and not weight:
+            out |= F.struct(*LEVELS[:len(path)]) == F.struct(*map(F.lit, path))
+    return out
+
+
 def leaf_budgets(leaves: DataFrame, targets: dict[tuple[str, ...], float], budget: float | None = None,
                  max_epochs: int = MAX_EPOCHS, smoothing: float = SMOOTHING) -> DataFrame:
     """Add `budget`, the tokens to take from each leaf, to `leaves` (`LEVELS` and `tokens`, one row per leaf).
 
-    The whole budget is `budget`, or else all tokens there are.  Siblings of which `targets`
-    names at least one are weighted by it (those it leaves out get nothing); other siblings
-    by their tokens to the power of `smoothing`.
+    The whole budget is `budget`, or else all tokens there are.  Siblings are weighted by
+    their tokens to the power of `smoothing`, unless `targets` names them.  Beside named ones,
+    the others weigh what named ones of their size do on average.  Only a target of 0 leaves
+    a node out, and then its tokens do not count as its parent's either.
     """
     spark = leaves.sparkSession
     out = leaves
@@ -63,13 +73,14 @@ def leaf_budgets(leaves: DataFrame, targets: dict[tuple[str, ...], float], budge
     parents = None
     for depth in range(1, len(LEVELS) + 1):
         path, parent = LEVELS[:depth], LEVELS[:depth - 1]
-        nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")) \
-            .withColumn("capacity", (F.col("tokens") * max_epochs).cast("double"))
+        nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum(
+            F.when(_left_out(targets, depth), 0).otherwise(F.col("tokens") * max_epochs)).cast("double").alias("capacity"))
         nodes = nodes.join(F.broadcast(named.where(F.col("depth") == depth).select(*path, "target")), path, "left")
         nodes = nodes.join(F.broadcast(given)) if parents is None else nodes.join(parents, parent)
-        is_named = F.max(F.col("target").isNotNull()).over(Window.partitionBy(*parent))
-        nodes = nodes.withColumn("weight", F.when(is_named, F.coalesce("target", F.lit(0.0)))
-                                 .otherwise(F.pow(F.col("tokens").cast("double"), F.lit(smoothing))))
+        siblings = Window.partitionBy(*parent)
+        by_size = F.pow(F.col("tokens").cast("double"), F.lit(smoothing))
+        named_weight = F.sum("target").over(siblings) / F.sum(F.when(F.col("target").isNotNull(), by_size)).over(siblings)
+        nodes = nodes.withColumn("weight", F.coalesce("target", by_size * F.when(named_weight > 0, named_weight).otherwise(1.0)))
         out = _share_out(nodes, parent)
         parents = out.select(*path, F.col("budget").alias("given"))
     return leaves.join(parents.withColumnRenamed("given", "budget"), LEVELS)

@@ -38,6 +38,18 @@ def test_mixture_meets_weights_and_shortages_go_to_siblings(sources):
     assert used["books"] == 20_000 and abs(used["web"] - 10_000) <= 100
 
 
+def test_budgets_reach_all_siblings_but_those_left_out(spark):
+    leaves = spark.createDataFrame([("web", "en", "a", 100), ("web", "", "a", 100), ("books", "en", "a", 100)],
+                                   "domain string, lang string, source string, tokens bigint").localCheckpoint()
+
+    def budgets(targets, *args):
+        return {(r.domain, r.lang): round(r.budget) for r in mixing.leaf_budgets(leaves, targets, *args).collect()}
+
+    assert budgets({("web",): 0.5, ("books",): 0.5, ("web", "en"): 1.0}, 120) == {("web", "en"): 30, ("web", ""): 30, ("books", "en"): 60}
+    # The web can use 100 tokens of its share of 162, so books take the rest.
+    assert budgets({("web",): 0.9, ("books",): 0.1, ("web", "en"): 0.0}, 180, 1) == {("web", "en"): 0, ("web", ""): 100, ("books", "en"): 80}
+
+
 def test_mixture_is_repeatable_and_handles_empty_tables(sources):
     one, two = (sorted(map(tuple, mixing.mix(sources, {}, budget=9_000).collect()), key=str) for _ in range(2))
     assert one == two and len(one) == 3000
