@@ -76,6 +76,6 @@ def near_duplicate_groups(images: DataFrame, *, bands: int = 8, rows_per_band: i
     return comp.join(sized, "component").select(F.col("node").alias(ROW_KEY), F.col("component").alias("group_key"), "n_in_group")
 
 
-def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of images whose payload bytes are near-identical (edited, truncated or re-encoded copies)."""
     return near_duplicate_groups(read_table(spark, data_dir, "images", [ROW_KEY, IMAGE_ORIG]))
