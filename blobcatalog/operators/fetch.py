@@ -14,6 +14,9 @@ reading).  A failed fetch never stops the job; callers decide what to do per sta
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,11 +60,11 @@ def fetch_objects(rows: DataFrame, store, *, key: str = "object_key", **options)
 
     `store` is a table store -- a DataFrame `(object_key, content)` -- or the root URI of a
     real object store.  Table stores are read through the skew-safe join (`options` tune
-    its hot-key splitting); URI stores through `fetch_from_uri` (`options` may give
-    `num_partitions` and `max_batch_bytes`).
+    its hot-key splitting); URI stores through `fetch_from_uri` (`options` may give its
+    options too).
     """
     if isinstance(store, str):
-        uri_options = {k: options.pop(k) for k in ("num_partitions", "max_batch_bytes") if k in options}
+        uri_options = {k: options.pop(k) for k in URI_OPTIONS if k in options}
         # Fetch every distinct key once -- a placeholder named by millions of rows is read
         # once, not once per row -- then attach the objects with the skew-safe join.
         keys = rows.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
@@ -82,13 +85,52 @@ def _safe_relative_key(object_key: str) -> bool:
     return bool(object_key) and not object_key.startswith("/") and ".." not in parts and "\x00" not in object_key
 
 
-def fetch_from_uri(rows: DataFrame, root: str, *, key: str = "object_key",
-                   num_partitions: int | None = None, max_batch_bytes: int = 64 << 20) -> DataFrame:
+URI_OPTIONS = ("num_partitions", "max_batch_bytes", "open_store", "retries", "wait_seconds")
+
+# How file systems word that a store was not reached; for remote ones all errors are plain OSErrors.
+_UNREACHED = re.compile(r"NETWORK_CONNECTION|curl ?code|could ?n.t (?:connect|resolve)|could not (?:connect|resolve)|unable to connect|timed? ?out"
+                        r"|connection (?:refused|reset|closed)", re.IGNORECASE)
+
+
+def open_uri(root: str):
+    """`(file system, base path)` of a URI, as `pyarrow.fs` knows it."""
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(root)
+
+
+def error_status(error: Exception, reading: bool) -> str:
+    """The status of a failed fetch: not reached, answered with an error, or broken off while `reading`."""
+    if isinstance(error, (ConnectionError, TimeoutError)) or _UNREACHED.search(str(error)):
+        return CLIENT_ERROR
+    return READ_ERROR if reading else SERVICE_ERROR
+
+
+def _fetch_one(handle, path: str) -> tuple[bytes | None, str]:
+    import pyarrow.fs as pafs
+
+    reading = False
+    try:
+        if handle.get_file_info(path).type != pafs.FileType.File:
+            return None, SERVICE_ERROR
+        with handle.open_input_file(path) as file:
+            reading = True
+            content = file.read()
+        return content, OK if content else ZERO_BYTES
+    except OSError as error:
+        return None, error_status(error, reading)
+
+
+def fetch_from_uri(rows: DataFrame, root: str, *, key: str = "object_key", num_partitions: int | None = None,
+                   max_batch_bytes: int = 64 << 20, open_store=open_uri, retries: int = 2, wait_seconds: float = 0.1) -> DataFrame:
     """Fetch each row's object from the store under `root` (e.g. 's3://bucket', a folder).
 
     The rows are shuffled by key first (so repeated keys meet in one task) and each task
-    opens one filesystem handle.  Keys that would leave the root ('..', absolute paths) are
-    refused with 'client_error'.  Objects are opened for random access, never through a
+    opens one filesystem handle with `open_store(root)`, which returns it and a base path; any
+    object with `get_file_info` and `open_input_file` will do.  Keys that would leave the root
+    ('..', absolute paths) are refused with 'client_error'.  A store that isn't reached and a
+    read that breaks off are tried again up to `retries` times, after a wait that doubles.
+    Objects are opened for random access, never through a
     stream that would decompress names ending in '.gz'.  Output batches are cut at
     `max_batch_bytes` of payload so large objects do not build huge Arrow batches.
     """
@@ -102,39 +144,30 @@ def fetch_from_uri(rows: DataFrame, root: str, *, key: str = "object_key",
     key_name = key
 
     def fetch_partition(batches):
-        import pyarrow.fs as pafs
-
-        handle = None
-        base = None
-        connect_error = None
+        handle = base = None
         try:
-            handle, base = pafs.FileSystem.from_uri(root_uri)
-        except Exception as exc:  # store unreachable: every fetch of this task is a client error
-            connect_error = exc
+            handle, base = open_store(root_uri)
+        except Exception:  # store unreachable: every fetch of this task is a client error
+            pass
+
+        def fetch(object_key):
+            if handle is None:
+                return None, CLIENT_ERROR
+            if object_key is None or not _safe_relative_key(object_key):
+                return None, SERVICE_ERROR if object_key is None else CLIENT_ERROR
+            path = f"{base.rstrip('/')}/{object_key}" if base else object_key
+            for attempt in range(retries + 1):
+                content, status = _fetch_one(handle, path)
+                if status not in (CLIENT_ERROR, READ_ERROR) or attempt == retries:
+                    return content, status
+                time.sleep(wait_seconds * 2**attempt)
+
         for batch in batches:
             keys = batch.column(batch.schema.get_field_index(key_name)).to_pylist()
             contents, statuses, sizes = [], [], 0
             start = 0
             for i, k in enumerate(keys):
-                content, status = None, None
-                if connect_error is not None or k is None or not _safe_relative_key(k):
-                    status = CLIENT_ERROR if connect_error is not None or k is not None else SERVICE_ERROR
-                else:
-                    path = f"{base.rstrip('/')}/{k}" if base else k
-                    try:
-                        info = handle.get_file_info(path)
-                        if info.type != pafs.FileType.File:
-                            status = SERVICE_ERROR
-                        else:
-                            with handle.open_input_file(path) as fh:
-                                content = fh.read()
-                            status = ZERO_BYTES if len(content) == 0 else OK
-                    except (FileNotFoundError, PermissionError):
-                        status = SERVICE_ERROR
-                    except (ConnectionError, TimeoutError):
-                        status = CLIENT_ERROR
-                    except OSError:
-                        content, status = None, READ_ERROR
+                content, status = fetch(k)
                 contents.append(content)
                 statuses.append(status)
                 sizes += len(content) if content else 0

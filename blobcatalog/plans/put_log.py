@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blobcatalog.functions.text import is_decimal
 from blobcatalog.operators.collapse import latest_cell_values
 from blobcatalog.operators.counters import counts, observed
-from blobcatalog.operators.ranking import PRIOR_MAX, segmented_scan
+from blobcatalog.operators.ranking import PRIOR_MAX, RANK, segmented_scan
 from blobcatalog.operators.upsert import upsert_columns
 from blobcatalog.plans.common import JobRun
 from blobcatalog.schema import CELL_NAME_TO_COLUMN, META_SIZE, ROW_KEY
@@ -225,6 +225,43 @@ WHERE max_prior_ts > cell_ts
 """
 
 
+def cell_history(puts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """`(row_key, column_name, valid_from, valid_to, value)`: each value of each cell with the time it held.
+
+    Puts are ordered by their write time, so late ones fall into place; of several at one time
+    the greatest put_seq counts.  A put that repeats the value before it goes on with its span.
+    valid_to is NULL for a cell's latest value.  A cell's puts are ranked over many tasks and
+    then meet their neighbours by rank, so a cell with a third of all puts is no bottleneck.
+    """
+    cell = ["row_key", "column_name"]
+    written = puts.groupBy(*cell, "cell_ts").agg(F.max_by("value", "put_seq").alias("value"))
+    ranked, _ = segmented_scan(written, cell, ["cell_ts"], num_partitions=num_partitions)
+    before = ranked.select(*cell, (F.col(RANK) + 1).alias(RANK), F.col("value").alias("_before"), F.lit(True).alias("_follows"))
+    begins = ranked.join(before, [*cell, RANK], "left").where(F.col("_follows").isNull() | ~F.col("value").eqNullSafe(F.col("_before")))
+    # From the last span to the first, the greatest negated time so far is that of the span that follows.
+    spans, _ = segmented_scan(begins.select(*cell, "cell_ts", "value", (-F.unix_micros("cell_ts")).alias("_back")), cell, ["_back"],
+                              value_col="_back", num_partitions=num_partitions)
+    return spans.select(*cell, F.col("cell_ts").alias("valid_from"), F.timestamp_micros(-F.col(PRIOR_MAX)).alias("valid_to"), "value")
+
+
+def cell_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each logged cell ever had, with the time span in which it held."""
+    return cell_history(read_table(spark, data_dir, "cell_puts"))
+
+
+CELL_VALUE_HISTORY_SQL = """
+WITH written AS (
+  SELECT row_key, column_name, cell_ts, arg_max(value, put_seq) AS value FROM cell_puts GROUP BY ALL),
+begins AS (
+  SELECT * FROM written
+  WINDOW cell AS (PARTITION BY row_key, column_name ORDER BY cell_ts)
+  QUALIFY value IS DISTINCT FROM lag(value) OVER cell OR row_number() OVER cell = 1)
+SELECT row_key, column_name, cell_ts AS valid_from,
+       lead(cell_ts) OVER (PARTITION BY row_key, column_name ORDER BY cell_ts) AS valid_to, value
+FROM begins
+"""
+
+
 def put_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells written at the same timestamp with different values."""
     puts = read_table(spark, data_dir, "cell_puts")

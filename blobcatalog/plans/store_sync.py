@@ -20,7 +20,17 @@ from blobcatalog.functions.payload import base64_line, byte_length, payload_pres
 from blobcatalog.functions.predicates import any_not_null, non_blank, non_empty
 from blobcatalog.functions.unicode import nfc
 from blobcatalog.operators.counters import counts, observed
-from blobcatalog.operators.fetch import OK, SERVICE_ERROR, ZERO_BYTES, fetch_objects, fetch_status, lookup_objects
+from blobcatalog.operators.fetch import (
+    OK,
+    SERVICE_ERROR,
+    STATUSES,
+    URI_OPTIONS,
+    ZERO_BYTES,
+    fetch_from_uri,
+    fetch_objects,
+    fetch_status,
+    lookup_objects,
+)
 from blobcatalog.operators.scans import scan_key_range
 from blobcatalog.operators.selection import resolve_object_keys
 from blobcatalog.operators.skew import salted_join
@@ -80,15 +90,7 @@ def _import_from_uri(images: DataFrame, root: str, **options) -> DataFrame:
 def run_payload_import(images: DataFrame, store, out_path: str, **options) -> JobRun:
     """Write the imported snapshot at a new path; count scanned rows, fetches and writes."""
     if isinstance(store, str):
-        candidates = resolve_object_keys(images, "non_empty")
-        fetched, obs = observed(fetch_objects(candidates, store, **options), "import",
-                                fetches=True, objects_fetched=F.col("found"),
-                                service_error=F.col("status") == SERVICE_ERROR,
-                                client_error=F.col("status") == "client_error",
-                                read_error=F.col("status") == "read_error")
-        updates = fetched.where(F.col("found")).select(ROW_KEY, F.col("content").alias(IMAGE_ORIG))
-        write_snapshot(upsert_columns(images, updates), out_path)
-        return JobRun(out_path, {"import": counts(obs)})
+        return run_uri_import(images, store, out_path, **options)[0]
     fetched = _import_join(images, store, **options)
     tried = F.col(FETCH_KEY).isNotNull()
     observed_rows, obs = observed(
@@ -103,6 +105,36 @@ def run_payload_import(images: DataFrame, store, out_path: str, **options) -> Jo
     return JobRun(out_path, {"import": counts(obs)})
 
 
+def run_uri_import(images: DataFrame, root: str, out_path: str, *, name=None, **options) -> tuple[JobRun, DataFrame]:
+    """Import from a store reached by URI; also returns each fetch's outcome.
+
+    Each distinct object is fetched once and kept in a work table, from which both the new
+    snapshot and the report `(row_key, object_key, status, payload_bytes)` are made, so they
+    can't disagree.  `payload_bytes` is the row's payload after the import: a failed fetch
+    leaves the old one.  `name` is a column expression that turns an object key (column
+    `object_key`) into its name under the root, if they differ.  Counts rows scanned, fetches
+    by status and rows written.
+    """
+    spark = images.sparkSession
+    candidate = any_not_null(META_COLUMNS) & non_empty(object_key(META_LOCATION))
+    keyed = images.withColumn(FETCH_KEY, F.when(candidate, object_key(META_LOCATION)))
+    names = keyed.select(F.col(FETCH_KEY).alias("object_key")).where(F.col("object_key").isNotNull()).distinct() \
+        .withColumn("_name", F.col("object_key") if name is None else name)
+    work = new_work_dir(spark, "fetched_objects")
+    fetch_from_uri(names, root, key="_name", **{k: options.pop(k) for k in URI_OPTIONS if k in options}).drop("_name").write.parquet(work)
+    objects = spark.read.parquet(work).withColumnRenamed("object_key", FETCH_KEY)
+    found = F.col("status").isin(OK, ZERO_BYTES)
+    joined, obs = observed(
+        salted_join(keyed, objects, FETCH_KEY, **options), "import",
+        attempts=any_not_null(META_COLUMNS), fetches=F.col(FETCH_KEY).isNotNull(), objects_fetched=found,
+        **{status: F.col("status") == status for status in STATUSES}, rows_written=True)
+    write_snapshot(_imported(joined.withColumn("found", found), images.columns), out_path)
+    stored = spark.read.parquet(out_path).select(ROW_KEY, byte_length(IMAGE_ORIG).alias("payload_bytes"))
+    fetches = keyed.where(F.col(FETCH_KEY).isNotNull()).select(ROW_KEY, FETCH_KEY)
+    report = salted_join(fetches, objects.select(FETCH_KEY, "status"), FETCH_KEY, how="inner", **options).join(stored, ROW_KEY)
+    return JobRun(out_path, {"import": counts(obs)}), report.select(ROW_KEY, F.col(FETCH_KEY).alias("object_key"), "status", "payload_bytes")
+
+
 def payload_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """New catalog snapshot with payloads fetched from the store for every candidate row."""
     images = read_table(spark, data_dir, "images")

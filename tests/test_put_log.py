@@ -15,6 +15,7 @@ CASES = [
     (q.put_conflicts, q.PUT_CONFLICTS_SQL),
     (q.writer_daily_activity, q.WRITER_DAILY_ACTIVITY_SQL),
     (q.put_log_change_log, q.PUT_LOG_CHANGE_LOG_SQL),
+    (q.cell_value_history, q.CELL_VALUE_HISTORY_SQL),
 ]
 
 
@@ -92,3 +93,21 @@ def test_sizes_too_large_for_the_column_are_quarantined(spark):
     updates, quarantine = q.cell_updates(cells)
     assert [(r.row_key, r.meta_size) for r in updates.collect()] == [("1", 12)]
     assert [(r.row_key, r.status) for r in quarantine.collect()] == [("2", "bad_size")]
+
+
+def test_history_of_a_cell_with_most_puts_is_spread_over_tasks(spark):
+    # Made-up puts: one cell changes its value every third put and takes nine tenths of the log.
+    start = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("hot" if i % 10 else f"k{i}", "meta:type", str(i // 3 % 2), start + dt.timedelta(seconds=i * 7 % 3000), i, None) for i in range(3000)]
+    found = [r for r in q.cell_history(_puts(spark, rows), num_partitions=8).collect() if r.row_key == "hot"]
+    latest = {}
+    for r in sorted((r for r in rows if r[0] == "hot"), key=lambda r: (r[3], r[4])):
+        latest[r[3]] = r[2]
+    want, spans = [], sorted(latest.items())
+    for i, (at, value) in enumerate(spans):
+        if not i or value != spans[i - 1][1]:
+            want.append((at, value))
+    found.sort(key=lambda r: r.valid_from)
+    assert [r.value for r in found] == [v for _, v in want]
+    assert [r.valid_to for r in found] == [*[r.valid_from for r in found[1:]], None]
+    assert [r.valid_from - found[0].valid_from for r in found] == [at - want[0][0] for at, _ in want]
