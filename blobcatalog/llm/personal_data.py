@@ -202,7 +202,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     score stays, and none that overlaps a span of the plain patterns.  NULL and empty texts have
     no spans; NULL and repeated ids stay as they are.
     """
-    proposals = _proposals(docs.select("text"))
+    work_root(docs.sparkSession)
+    proposals = _proposals(docs.select("text")).checkpoint()  # small, and read by both ways of choosing
     spans = _plain_spans(proposals).unionByName(detector.selected(proposals))
     own = Window.partitionBy("key").orderBy("start", "end", "kind", "plain")
     apart = F.coalesce(F.col("start") >= F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
