@@ -2,15 +2,19 @@
 
 Mail and forum replies repeat what they answer in lines that start with ">", one mark per
 level.  A passage is a paragraph within one level.  Its text, without marks and with white
-space evened out, is hashed and looked up among the passages that messages wrote
-themselves; the first message that wrote it is the one quoted.  A message replies to the
-one it quotes, and following the replies up to a message that answers none gives the
-conversation and the turn.  The text is left without its quotes.
+space evened out, is hashed and looked up among the passages of earlier messages.
+
+Short passages ("Yes") are written in many threads.  A quote, however, shows the quoted
+message as it was, with the quotes in it one level deeper.  So a reply is looked up by all
+it quotes, then by two passages in a row, and last by single ones.  Whatever is written
+often is found by its latest writer before the reply, which takes one sorted pass and no
+pairs.  Following the replies up to a message that answers none gives the conversation and
+the turn.  The text is left without its quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blobcatalog.operators.counters import counts, observed
@@ -19,6 +23,8 @@ from blobcatalog.sources.storage import work_root
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 #: Stands between passages, and between a passage's level and its text; texts lose it.
 PART, LEVEL = "\x1e", "\x1f"
+#: Messages are cut by time into so many slices, so that one task needn't sort all writers of a frequent passage.
+SLICES = 64
 
 
 def _lines(text: Column) -> Column:
@@ -48,22 +54,63 @@ def _passages(lines: str) -> Column:
     return F.filter(F.transform(parts, passage), lambda p: p["hash"].isNotNull() & p["level"].isNotNull())
 
 
+def _lookups(passages: str) -> Column:
+    """All that a message is found by (`writes`) or looks for, as `writes, tier, level, key`.
+
+    Tier 0 is everything it shows, 1 are two passages in a row, 2 single ones.  Quotes are
+    looked for one level up, where the quoted message had them.
+    """
+    def tags(up: int) -> Column:
+        seen = F.filter(passages, lambda p: p["level"] >= up)
+        return F.transform(seen, lambda p: F.concat_ws(":", p["level"] - up, p["hash"]))
+
+    def entry(writes: bool, tier: int, level: Column, key: Column) -> Column:
+        return F.struct(F.lit(writes).alias("writes"), F.lit(tier).alias("tier"), level.alias("level"), key.alias("key"))
+
+    def own(tag: Column) -> Column:
+        return tag.startswith("0:")
+
+    entries = []
+    for writes, shown in ((True, tags(0)), (False, tags(1))):
+        everything = F.when(F.exists(shown, own), entry(writes, 0, F.lit(0), F.sha2(F.array_join(shown, " "), 256)))
+        in_a_row = F.zip_with(shown, F.slice(shown, 2, F.greatest(F.size(shown) - 1, F.lit(0))), lambda a, b: F.when(
+            own(a) | own(b), entry(writes, 1, F.lit(0), F.sha2(F.concat(F.lit("two "), a, F.lit(" "), b), 256))))
+        entries += [F.array(everything), in_a_row]
+    entries.append(F.transform(passages, lambda p: entry(True, 2, F.lit(0), F.when(p["level"] == 0, p["hash"]))))
+    entries.append(F.transform(passages, lambda p: entry(False, 2, p["level"], F.when(p["level"] > 0, p["hash"]))))
+    return F.filter(F.concat(*entries), lambda e: e["key"].isNotNull())
+
+
+def _latest_writers(said: DataFrame) -> DataFrame:
+    """`said` without its writers, and with `found`: the latest earlier writer (`sent, id`) of each row's key."""
+    cuts = said.agg(F.percentile_approx("sent", [i / SLICES for i in range(1, SLICES)], 1000).alias("_cuts"))
+    sliced = said.join(F.broadcast(cuts)).withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col("sent")))).drop("_cuts")
+    last = F.max(F.when(F.col("writes"), F.struct("sent", "id")))
+    # At equal times those who look come first, so they find only messages sent before.
+    within = Window.partitionBy("key", "_slice").orderBy("sent", "writes").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sliced.groupBy("key", "_slice").agg(last.alias("_last")).select("key", "_slice", F.max("_last").over(before).alias("_earlier"))
+    return sliced.withColumn("_near", last.over(within)).where(~F.col("writes")).join(earlier, ["key", "_slice"]) \
+        .withColumn("found", F.coalesce("_near", "_earlier")).where("found IS NOT NULL").drop("writes", "_slice", "_near", "_earlier")
+
+
 def reply_links(messages: DataFrame, key: str, sent: str, text: str) -> DataFrame:
     """`key, parent` of every message that quotes an earlier one.
 
-    Of several, the one quoted at the lowest level counts, then the one whose passage the
-    fewest messages wrote, then the first quoted.
+    Of several, the one found by the most telling lookup counts (see `_lookups`), then by the
+    lowest quote level, then by most lookups, then the latest.
     """
-    said = messages.where(F.col(key).isNotNull() & F.col(sent).isNotNull()) \
-        .select(F.col(key).alias("id"), F.col(sent).alias("sent"), _lines(F.col(text)).alias("_lines")) \
-        .select("id", "sent", F.posexplode(_passages("_lines")).alias("at", "p")).select("id", "sent", "at", "p.level", "p.hash")
+    timed = messages.where(F.col(key).isNotNull() & F.col(sent).isNotNull()).select(F.col(key).alias("id"), F.col(sent).alias("sent"), F.col(text).alias("_text"))
     work_root(messages.sparkSession)
-    said = said.checkpoint()
-    written = said.where(F.col("level") == 0).groupBy("hash").agg(
-        F.min(F.struct("sent", "id")).alias("first"), F.count("*").alias("times"))
-    quoted = said.where(F.col("level") > 0).join(written, "hash").where(F.col("first.sent") < F.col("sent"))
-    best = F.min(F.struct("level", "times", "at", F.col("first.id").alias("parent")))
-    return quoted.groupBy("id").agg(best.alias("best")).select(F.col("id").alias(key), F.col("best.parent").alias("parent"))
+    said = timed.select("id", "sent", _lines(F.col("_text")).alias("_lines")).select("id", "sent", _passages("_lines").alias("_passages")) \
+        .select("id", "sent", F.inline(_lookups("_passages"))).checkpoint()
+    votes = _latest_writers(said).groupBy("id", "tier", "level", "found").agg(F.count("*").alias("votes"), F.min("sent").alias("sent"))
+    best = F.max(F.struct(-F.col("tier"), -F.col("level"), "votes", "found", "sent"))
+    links = votes.groupBy("id").agg(best.alias("best")).select("id", "best.sent", F.col("best.found.id").alias("parent"), F.col("best.found.sent").alias("_sent"))
+    # A key with several times counts from its first one; otherwise replies could run in a circle.
+    first = timed.groupBy("id").agg(F.min("sent").alias("_first"), F.max("sent").alias("_last")).where("_first < _last").drop("_last").checkpoint()
+    return links.join(first, "id", "left").join(first.select(F.col("id").alias("parent"), F.col("_first").alias("_parent_first")), "parent", "left") \
+        .where(F.coalesce("_parent_first", "_sent") < F.coalesce("_first", "sent")).select(F.col("id").alias(key), "parent")
 
 
 def thread_starts(links: DataFrame, key: str) -> DataFrame:

@@ -71,3 +71,23 @@ def test_quotes_link_replies(spark):
     assert [(got[k].conversation, got[k].turn, got[k].parent) for k in "abcd"] == [("a", 0, None), ("a", 1, "a"), ("a", 2, "b"), ("a", 3, "c")]
     assert [got[k].text for k in "bcdef"] == ["Yes.", "Good.", "See you.", "Hello", ""]
     assert got["e"].turn == got["g"].turn == 0 and len(got) == len(MESSAGES)
+
+
+def test_common_answers_are_linked_within_their_thread(spark):
+    # Made-up messages: "Yes" is also written elsewhere, before and after the right one.
+    rows = [("x", 1, "Yes"), ("q", 2, "Is it raining?"), ("y", 3, "> Is it raining?\n\nYes"), ("z", 4, "> Is it late?\n\nYes"), ("w", 5, "Yes"),
+            ("r", 6, ">> Is it raining?\n> Yes\n\nThen I stay."), ("s", 6, "> Yes\nFine."), ("t", 7, ">>> Is it raining?\n>> Yes\n> Then I stay.\nMe too.")]
+    got = {r.message_id: r for r in quotes.build_conversations(spark.createDataFrame(rows, "message_id string, sent bigint, text string")).collect()}
+    assert {k: got[k].parent for k in "xqyzwrst"} == {"x": None, "q": None, "y": "q", "z": None, "w": None, "r": "y", "s": "w", "t": "r"}
+    assert (got["t"].conversation, got["t"].turn) == ("q", 3)
+
+
+def test_odd_messages(spark):
+    schema = "message_id string, sent bigint, text string, parent int, turn string"
+    assert quotes.build_conversations(spark.createDataFrame([], schema)).count() == 0
+    # Made up: equal times, a key used twice whose replies would run in a circle, and a long text.
+    rows = [("a", 1, "one", 7, "t"), ("b", 1, "> one\ntwo", 7, "t"), ("c", 3, "> one\n\nthree", 7, "t"), ("a", 5, "> three\nfour", 7, "t"),
+            ("d", 6, "\n\n".join(f"> line {i}" for i in range(20_000)) + "\n\n> two", 7, "t")]
+    got = quotes.build_conversations(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.message_id, r.sent, r.conversation, r.turn, r.parent) for r in got if r.parent) == [("c", 3, "a", 1, "a"), ("d", 6, "b", 1, "b")]
+    assert len(got) == 5
