@@ -2,28 +2,30 @@
 
 The pieces of the models served here never hold a space marker after another character, so
 no merge crosses from one marked word (leading markers and the characters up to the next
-marker) into the next.  The library puts one marker before a text, so every word has one.  Each task therefore keeps a table of the distinct marked words it
-has met, segments each of them once with the library, and joins the ids back by position.
+marker) into the next.  The library puts one marker before a text, so every word has one.
+Each task therefore keeps a table of the distinct marked words it has met, segments each of
+them once with the library, and joins the ids back by position.
 `check_model` refuses a model for which this would not give the library's own ids.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blobcatalog.llm.words import cut_by_size, text_bytes
 from blobcatalog.sources.tables import read_table
 
 MARK = "▁"
-MARKED_WORD = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
 TABLE_CHARS = 8_000_000
+CHUNK_BYTES = 2_000_000
 
 
 def check_model(model: bytes) -> None:
@@ -41,8 +43,28 @@ def check_model(model: bytes) -> None:
         raise ValueError("a piece of the model crosses from one word into the next")
 
 
+def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The marked words of all texts in order, and the number of each text's first word (and the end).
+
+    Every word starts with a space, which stands for a marker; an empty text has no words.
+    """
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    spaced = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), MARK, " ")
+    spaced = pc.if_else(pc.equal(spaced, nothing), nothing, pc.binary_join_element_wise(space, spaced, nothing))
+    data, offsets = text_bytes(spaced)
+    is_space = data == 32
+    starts = is_space.copy()
+    starts[1:] &= ~is_space[:-1]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    at = np.flatnonzero(starts)
+    # The words lie end to end, so their starts are the offsets of an array over the same bytes.
+    bounds = np.append(at, len(data)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
+    return words.dictionary_encode(), np.searchsorted(at, offsets)
+
+
 class MarkedWords:
-    """Ids and decoded text of the distinct marked words met so far, by a running number.
+    """Ids and decoded text of the distinct marked words met so far.
 
     The table starts anew once its words hold `TABLE_CHARS` characters, which bounds memory.
     """
@@ -53,33 +75,38 @@ class MarkedWords:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end = self.library.eos_id()
         self.mark = [self.library.piece_to_id(MARK)]
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.texts: list[str] = []
+        self.known: dict[str, tuple[np.ndarray, str]] = {}
         self.chars = 0
 
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.numbers]
-        if not new:
-            return
-        # The library itself marks the start of what it encodes and drops that mark in decoding.
-        ids = [x or self.mark for x in self.library.encode([w[1:] for w in new], num_threads=1)]
-        self.numbers.update(zip(new, range(len(self.ids), len(self.ids) + len(new)), strict=True))
-        self.ids.extend(np.array(x, np.int32) for x in ids)
-        self.texts.extend(" " + t for t in self.library.decode(ids, num_threads=1))
-        self.chars += sum(map(len, new))
-
-    def encode(self, text: str) -> tuple[np.ndarray, str]:
-        words = MARKED_WORD.findall(" " + text) if text else []
+    def look_up(self, words: list[str]) -> list[tuple[np.ndarray, str]]:
         if self.chars > TABLE_CHARS:
-            self.clear()
-        self.learn(set(words))
-        at = [self.numbers[w] for w in words]
-        ids = np.concatenate([*map(self.ids.__getitem__, at), np.array([self.end], np.int32)])
-        return ids, "".join(map(self.texts.__getitem__, at))[1:]
+            self.known, self.chars = {}, 0
+        new = [w for w in words if w not in self.known]
+        if new:
+            # The library itself marks the start of what it encodes and drops that mark in decoding.
+            ids = [x or self.mark for x in self.library.encode([w[1:] for w in new], num_threads=1)]
+            texts = self.library.decode(ids, num_threads=1)
+            self.known.update((w, (np.array(x, np.int32), " " + t)) for w, x, t in zip(new, ids, texts, strict=True))
+            self.chars += sum(map(len, new))
+        return [self.known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text, the end id last, and what they decode to."""
+        words, bounds = marked_words(texts)
+        found = self.look_up(words.dictionary.to_pylist())
+        code = words.indices.to_numpy()
+        flat = np.concatenate([np.zeros(0, np.int32), *[ids for ids, _ in found]])
+        sizes = np.array([len(ids) for ids, _ in found], np.int64)
+        each = sizes[code]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        place = np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], each) + np.arange(ends[-1])
+        stops = ends[bounds]
+        ids = np.insert(flat[place], stops[1:], self.end)
+        lists = pa.ListArray.from_arrays(pa.array((stops + np.arange(len(stops))).astype(np.int32)), pa.array(ids, pa.int32()))
+        decoded = pa.array([text for _, text in found], pa.large_string()).take(words.indices)
+        data, offsets = text_bytes(decoded)
+        whole = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets[bounds].astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
+        return lists, pc.utf8_slice_codeunits(whole, 1).cast(pa.string())
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -97,13 +124,10 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MarkedWords(model)
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                rows = [table.encode(t or "") for t in batch.column(at).to_pylist()]
-                bounds = np.concatenate([[0], np.cumsum([len(r[0]) for r in rows])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([r[0] for r in rows])))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, lists, pa.array([r[1] for r in rows], pa.string())], [*batch.schema.names, ids, decoded])
+            sizes = pc.binary_length(whole.column(at)).fill_null(0).to_numpy(zero_copy_only=False)
+            for start, stop in cut_by_size(sizes, CHUNK_BYTES):
+                batch = whole.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([*batch.columns, *table.encode(batch.column(at))], [*batch.schema.names, ids, decoded])
 
     return kept.mapInArrow(encode, schema)
 

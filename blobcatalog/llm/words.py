@@ -47,13 +47,18 @@ def text_chunks(batches: Iterator[pa.RecordBatch], max_bytes: int = 2_000_000) -
         texts = batch.column(at).cast(pa.large_string()).fill_null("")
         batch = pa.RecordBatch.from_arrays(
             [texts if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
-        ends = np.cumsum(np.diff(_offsets(texts)))
-        start = 0
-        while start < len(ends):
-            done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+        for start, stop in cut_by_size(np.diff(_offsets(texts)), max_bytes):
             yield batch.slice(start, stop - start)
-            start = stop
+
+
+def cut_by_size(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of runs whose sizes add up to at most `most`; a larger one forms a run of its own."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
+        yield start, stop
+        start = stop
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
