@@ -95,11 +95,12 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float], *, key: str = "d
         budget: float | None = None, max_epochs: int = MAX_EPOCHS, smoothing: float = SMOOTHING, seed: int = SEED) -> DataFrame:
     """Add `copies`: how many times each document is used, from 0 to `max_epochs`.
 
-    `docs` has the columns of `LEVELS`; NULL there counts as an empty name.  The last epoch
+    `docs` has the columns of `LEVELS`; NULL there counts as an empty name and stays NULL.  The last epoch
     of a leaf takes documents, in seeded order, up to the one that reaches its budget.
     Documents with equal keys are used alike.  An empty table gives an empty one.
     """
-    plain = docs.drop("copies").withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LEVELS})
+    columns = [c for c in docs.columns if c != "copies"]
+    plain = docs.drop("copies").withColumn("_given", F.struct(*LEVELS)).withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LEVELS})
     sizes = plain.groupBy(*LEVELS).agg(F.sum(tokens).alias("tokens"), F.count("*").alias("docs")).where(F.col("tokens") > 0)
     work_root(docs.sparkSession)
     sizes = sizes.checkpoint()
@@ -126,7 +127,8 @@ def mix(docs: DataFrame, targets: dict[tuple[str, ...], float], *, key: str = "d
         .withColumn("_done", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0))) \
         .where(F.col("_done") < F.col("_left")).groupBy(*LEVELS).agg(F.max("_order").alias("_end"))
     used = F.coalesce(F.col("_epochs"), F.lit(0)) + F.when(F.col("_order") <= F.col("_end"), 1).otherwise(0)
-    return salted_join(placed, ends.select(leaf, "_end"), "_leaf", salt_by=key, hot=hot).select(*plain.columns, used.alias("copies"))
+    return salted_join(placed, ends.select(leaf, "_end"), "_leaf", salt_by=key, hot=hot).select(
+        *[F.col(f"_given.{c}").alias(c) if c in LEVELS else c for c in columns], used.alias("copies"))
 
 
 def with_sources(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ The runs that a smaller key has are then merged per document and cut out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -189,7 +190,16 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], [*batch.schema.names[:-1], "_packed"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span widened so that it splits no character."""
+    while start > 0 and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn the last two columns, packed text and found spans, into text, merged spans and what is left."""
     for whole in batches:
         for first in range(0, whole.num_rows, 512):
@@ -198,6 +208,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packed, found in zip(*[c.to_pylist() for c in batch.columns[-2:]], strict=True):
                 data, merged = b"" if packed is None else zstandard.decompress(packed), []
                 for start, end in sorted((s["start"], min(s["end"], len(data))) for s in found or []):
+                    if whole_characters and start < end:
+                        start, end = _whole_characters(data, start, end)
                     if merged and start <= merged[-1]["end"]:
                         merged[-1]["end"] = max(end, merged[-1]["end"])
                     elif start < end:
@@ -212,14 +224,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*batch.schema.names[:-2], "_text", "removed_spans", "kept_bytes"])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", *, whole_characters: bool = False) -> DataFrame:
     """Add `removed_spans` (byte offsets) and `kept_bytes` to every document.
 
     A byte is removed if a run of `LENGTH` bytes over it also occurs in a document with a
     smaller key; overlapping runs count, and all are judged on the texts as given.  NULL
     counts as an empty text.  Keys are whole numbers and should be unique: rows with equal
     keys do not repeat each other, and lose what any of them would lose.  Rows with a NULL
-    key lose nothing and nothing is removed on their account.
+    key lose nothing and nothing is removed on their account.  With `whole_characters`, a
+    character that would lose some of its bytes goes as a whole, so `kept_bytes` is a text.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -235,7 +248,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*others, T.StructField("_text", T.StringType()), T.StructField("removed_spans", T.ArrayType(span)),
                            T.StructField("kept_bytes", T.BinaryType())])
-    return joined.mapInArrow(_cut, schema).withColumnRenamed("_text", text).select(*plain.columns, "removed_spans", "kept_bytes")
+    return joined.mapInArrow(partial(_cut, whole_characters=whole_characters), schema).withColumnRenamed("_text", text).select(*plain.columns, "removed_spans", "kept_bytes")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

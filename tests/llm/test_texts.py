@@ -183,3 +183,23 @@ def test_odd_documents_keep_their_rows(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     n = spark.read.parquet(odd + "/documents.parquet").count()
     assert repeats.documents_without_repeats(spark, odd).count() == n == near_duplicates.document_near_duplicates(spark, odd).count()
+
+
+def test_pieces_of_random_markers_equal_the_library(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, "".join(rng.choice(list(" ▁ab\né漢\x00."), rng.integers(0, 30)))) for i in range(3000)] + [(-1, None), (-2, "word " * 500_000)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces.read_model())
+    got = pieces.encode_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), pieces.read_model()).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        ids = library.encode(r.text or "")
+        assert r.ids == [*ids, library.eos_id()] and r.decoded == library.decode(ids)
+
+
+def test_cuts_can_keep_characters_whole(spark):
+    # Accented letters here end in the same byte, and the two Chinese ones start with the same two, so cuts go through them.
+    same = "0123456789" * 5
+    rows = [(1, "é" + same + "漢"), (2, "�ũ" + same + "漣�"), (3, "ĩ" + same + "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: bytes(r.kept_bytes).decode() for r in repeats.remove_repeats(docs, whole_characters=True).collect()}
+    assert got == {1: rows[0][1], 2: "��", 3: "x"}
