@@ -1,5 +1,6 @@
 """Find license notices in documents.
 
+Case, punctuation and comment marks don't count, so notices are also found within source code.
 Texts are read in overlapping windows of four five-word shingles.  A window's smallest
 shingle hash under each of 24 orders is looked up among those of the notices' own windows.
 A notice of one shingle makes up at least a quarter of a window that holds it, so all 24
@@ -10,6 +11,8 @@ the notice: at least 0.8 of its shingles must occur around the window.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +22,56 @@ from blobcatalog.sources.tables import read_table
 SHINGLE = 5
 BANDS = 24
 MIN_CONTAINMENT = 0.8
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: What stands between words besides white space.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’"
+GIVEN, READ = string.ascii_uppercase + MARKS, string.ascii_lowercase + " " * len(MARKS)
 
-#: Notices by which texts state their license.
+#: Notices by which texts state their license.  Names and versions stand where another one would break over a fifth of the shingles.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "GPL-2.0": [
+        "GNU General Public License, version 2",
+        "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or",
+    ],
+    "GPL-3.0": [
+        "GNU General Public License, version 3",
+        "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or",
+    ],
+    "LGPL-2.1": [
+        "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or",
+    ],
+    "LGPL-3.0": [
+        "terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or",
+    ],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met:"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
+def notice_words(text: str) -> list[str]:
+    """A notice's words as documents are read."""
+    return text.translate(str.maketrans(GIVEN, READ)).split()
+
+
 def _with_shingles(texts: DataFrame, text: str) -> DataFrame:
-    """Add `_shingles`, the hashes of all runs of five words, case aside; a shorter text has none."""
+    """Add `_shingles`, the hashes of all runs of five words; a shorter text has none."""
     def run(_: Column, i: Column) -> Column:
         return F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE)])
 
     starts = F.slice("_words", F.lit(1), F.greatest(F.size("_words") - SHINGLE + 1, F.lit(0)))
-    return texts.withColumn("_words", words(F.translate(F.col(text), UPPER, LOWER))) \
+    return texts.withColumn("_words", words(F.translate(F.col(text), GIVEN, READ))) \
         .withColumn("_shingles", F.transform(starts, run)).drop("_words")
 
 
@@ -63,7 +92,7 @@ def _bands(i: Column) -> Column:
 def notice_table(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
     """`license, notice, _shingles` of each notice; ones under five words cannot be found and raise ValueError."""
     rows = [(name, text) for name, texts in notices.items() for text in texts]
-    if any(len(text.split()) < SHINGLE for _, text in rows):
+    if any(len(notice_words(text)) < SHINGLE for _, text in rows):
         raise ValueError(f"a notice needs at least {SHINGLE} words")
     return _with_shingles(spark.createDataFrame(rows, "license string, notice string"), "notice")
 
@@ -80,7 +109,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     keys = keys.select("notice", F.posexplode(_bands(F.col("i"))).alias("band", "value")).distinct()
     # As many values as the notices have windows and bands.
     smallest = sorted({row.value ^ _masks()[row.band] for row in keys.select("band", "value").distinct().collect()})
-    reach = max(len(t.split()) for texts in notices.values() for t in texts)
+    reach = max(len(notice_words(t)) for texts in notices.values() for t in texts)
     # A band can only match on a shingle that is the smallest of some window of a notice, so
     # bands are worked out for the windows that hold one of those: the others match in none.
     at = F.array_compact(F.transform("_shingles", lambda x, i: F.when(x.isin(smallest), i)))
