@@ -54,16 +54,18 @@ def _passages(lines: str) -> Column:
     return F.filter(F.transform(parts, passage), lambda p: p["hash"].isNotNull() & p["level"].isNotNull())
 
 
-def _lookups(passages: str) -> Column:
+def _tags(passages: str, up: int) -> Column:
+    """Level and hash of the passages from level `up` on, as text, that many levels up."""
+    return F.transform(F.filter(passages, lambda p: p["level"] >= up), lambda p: F.concat_ws(":", p["level"] - up, p["hash"]))
+
+
+def _lookups(passages: str, shown: str, quoted: str) -> Column:
     """All that a message is found by (`writes`) or looks for, as `writes, tier, level, key`.
 
     Tier 0 is everything it shows, 1 are two passages in a row, 2 single ones.  Quotes are
-    looked for one level up, where the quoted message had them.
+    looked for one level up, where the quoted message had them.  `shown` and `quoted` are the
+    message's `_tags` as they stand and one level up.
     """
-    def tags(up: int) -> Column:
-        seen = F.filter(passages, lambda p: p["level"] >= up)
-        return F.transform(seen, lambda p: F.concat_ws(":", p["level"] - up, p["hash"]))
-
     def entry(writes: bool, tier: int, level: Column, key: Column) -> Column:
         return F.struct(F.lit(writes).alias("writes"), F.lit(tier).alias("tier"), level.alias("level"), key.alias("key"))
 
@@ -71,9 +73,9 @@ def _lookups(passages: str) -> Column:
         return tag.startswith("0:")
 
     entries = []
-    for writes, shown in ((True, tags(0)), (False, tags(1))):
-        everything = F.when(F.exists(shown, own), entry(writes, 0, F.lit(0), F.sha2(F.array_join(shown, " "), 256)))
-        in_a_row = F.zip_with(shown, F.slice(shown, 2, F.greatest(F.size(shown) - 1, F.lit(0))), lambda a, b: F.when(
+    for writes, tags in ((True, shown), (False, quoted)):
+        everything = F.when(F.exists(tags, own), entry(writes, 0, F.lit(0), F.sha2(F.array_join(tags, " "), 256)))
+        in_a_row = F.zip_with(tags, F.slice(tags, 2, F.greatest(F.size(tags) - 1, F.lit(0))), lambda a, b: F.when(
             own(a) | own(b), entry(writes, 1, F.lit(0), F.sha2(F.concat(F.lit("two "), a, F.lit(" "), b), 256))))
         entries += [F.array(everything), in_a_row]
     entries.append(F.transform(passages, lambda p: entry(True, 2, F.lit(0), F.when(p["level"] == 0, p["hash"]))))
@@ -103,7 +105,8 @@ def reply_links(messages: DataFrame, key: str, sent: str, text: str) -> DataFram
     timed = messages.where(F.col(key).isNotNull() & F.col(sent).isNotNull()).select(F.col(key).alias("id"), F.col(sent).alias("sent"), F.col(text).alias("_text"))
     work_root(messages.sparkSession)
     said = timed.select("id", "sent", _lines(F.col("_text")).alias("_lines")).select("id", "sent", _passages("_lines").alias("_passages")) \
-        .select("id", "sent", F.inline(_lookups("_passages"))).checkpoint()
+        .select("id", "sent", "_passages", _tags("_passages", 0).alias("_shown"), _tags("_passages", 1).alias("_quoted")) \
+        .select("id", "sent", F.inline(_lookups("_passages", "_shown", "_quoted"))).checkpoint()
     votes = _latest_writers(said).groupBy("id", "tier", "level", "found").agg(F.count("*").alias("votes"), F.min("sent").alias("sent"))
     best = F.max(F.struct(-F.col("tier"), -F.col("level"), "votes", "found", "sent"))
     links = votes.groupBy("id").agg(best.alias("best")).select("id", "best.sent", F.col("best.found.id").alias("parent"), F.col("best.found.sent").alias("_sent"))
