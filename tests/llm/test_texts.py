@@ -84,6 +84,14 @@ def test_passages_are_found_with_their_place(spark, data_dir):
     assert (found[5, 4].start_word, found[5, 4].n_words, found[5, 4].source_word) == (120, 70, 20)
 
 
+def test_a_passage_is_found_though_its_halves_are_common(spark):
+    passage = text(60, 50).split()
+    halves = {1: passage[:40], 2: passage[20:], 10: passage, 20: passage[:40], 21: passage[20:], 30: passage}
+    docs = spark.createDataFrame([(i, " ".join([text(80, 60 + i), *part, text(80, 100 + i)])) for i, part in halves.items()], "doc_id bigint, text string")
+    found = [tuple(r) for r in passages.repeated_passages(docs).collect()]
+    assert found == [(30, 80, 60, 10, 80)]
+
+
 def test_passages_with_a_changed_word_equal_a_search_of_all_stretches():
     runs = passages.MIN_RUNS
 
