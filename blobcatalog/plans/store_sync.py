@@ -40,11 +40,13 @@ from blobcatalog.plans.estimates import key_split_points
 from blobcatalog.plans.merge import column_writes
 from blobcatalog.plans.sharing import payload_digest
 from blobcatalog.schema import IMAGE_ORIG, META_ADS_ID, META_COLUMNS, META_LOCATION, ROW_KEY
-from blobcatalog.sources.storage import committed, new_work_dir, path_exists, write_snapshot
+from blobcatalog.sources.storage import committed, new_work_dir, path_exists, work_root, write_snapshot
 from blobcatalog.sources.tables import read_table
 from blobcatalog.sources.textio import read_base64_tsv, write_base64_tsv
 
 FETCH_KEY = "_fetch_key"
+#: Keys that the store lacks are sent to all tasks up to this many bytes.
+ABSENT_BYTES = 64 << 20
 
 _KEY_SQL = ("CASE WHEN meta_location IS NULL THEN NULL WHEN strpos(meta_location, '/') = 0 THEN '' "
             "ELSE regexp_extract(meta_location, '[^/]*$') END")
@@ -55,10 +57,31 @@ _NONBLANK = "coalesce(regexp_matches(k, '\\S'), false)"
 
 # ---------------------------------------------------------------- payload import
 
-def _import_join(images: DataFrame, objects: DataFrame, **skew) -> DataFrame:
+def _with_fetch_key(images: DataFrame) -> DataFrame:
+    """Rows with the key of the object to import; NULL for rows that are no candidates."""
     candidate = any_not_null(META_COLUMNS) & non_empty(object_key(META_LOCATION))
-    keyed = images.withColumn(FETCH_KEY, F.when(candidate, object_key(META_LOCATION)))
-    return lookup_objects(keyed, objects, key=FETCH_KEY, **skew)
+    return images.withColumn(FETCH_KEY, F.when(candidate, object_key(META_LOCATION)))
+
+
+def _import_join(images: DataFrame, objects: DataFrame, **skew) -> DataFrame:
+    """All rows with `found`, and `content` where their object was found; those come without their old payload.
+
+    Keys are matched first, without payloads, which tells the keys that the store lacks.
+    Rows that name one, and rows that are no candidates, stay where they were read.  All
+    others are joined to their objects and leave the payload that is to be replaced behind.
+    """
+    work_root(images.sparkSession)
+    keyed = _with_fetch_key(images)
+    wanted = keyed.where(F.col(FETCH_KEY).isNotNull())
+    absent = wanted.select(FETCH_KEY).distinct().join(objects.select(F.col("object_key").alias(FETCH_KEY)), FETCH_KEY, "left_anti").checkpoint()
+    size = absent.agg(F.sum(F.octet_length(FETCH_KEY) + 32)).first()[0] or 0
+    if size <= ABSENT_BYTES:
+        unmatched = wanted.join(F.broadcast(absent), FETCH_KEY, "left_semi")
+    else:
+        unmatched = salted_join(wanted, absent, FETCH_KEY, how="left_semi", **skew)
+    kept = keyed.where(F.col(FETCH_KEY).isNull()).unionByName(unmatched).withColumns({"found": F.lit(False), "content": F.lit(None).cast("binary")})
+    matched = lookup_objects(wanted.drop(IMAGE_ORIG), objects, key=FETCH_KEY, how="inner", **skew).drop("n_bytes")
+    return kept.unionByName(matched.withColumn(IMAGE_ORIG, F.lit(None).cast("binary")))
 
 
 def _imported(fetched: DataFrame, columns) -> DataFrame:
@@ -71,9 +94,8 @@ def import_payloads(images: DataFrame, store, **options) -> DataFrame:
 
     Candidates are rows visible to a metadata scan whose object key is not empty (white
     space counts).  A found object replaces the payload even when empty; rows that are not
-    candidates, or whose object is absent, stay as they were.  With a table store this is
-    one skew-safe join: rows without a candidate key carry a NULL join key and are spread by
-    salt.  With a URI store the candidates are fetched and upserted by row key.
+    candidates, or whose object is absent, stay as they were.  With a table store keys are
+    matched at once, and a skew-safe join brings the objects.  With a URI store the candidates are fetched and upserted by row key.
     """
     if isinstance(store, str):
         return _import_from_uri(images, store, **options)
@@ -116,8 +138,7 @@ def run_uri_import(images: DataFrame, root: str, out_path: str, *, name=None, **
     by status and rows written.
     """
     spark = images.sparkSession
-    candidate = any_not_null(META_COLUMNS) & non_empty(object_key(META_LOCATION))
-    keyed = images.withColumn(FETCH_KEY, F.when(candidate, object_key(META_LOCATION)))
+    keyed = _with_fetch_key(images)
     names = keyed.select(F.col(FETCH_KEY).alias("object_key")).where(F.col("object_key").isNotNull()).distinct() \
         .withColumn("_name", F.col("object_key") if name is None else name)
     work = new_work_dir(spark, "fetched_objects")
@@ -189,6 +210,19 @@ def _committed_attempts(spark: SparkSession, range_dir: str) -> list[str]:
     return sorted(done)
 
 
+def _objects_by_range(images: DataFrame, objects: DataFrame, out_path: str, splits: list[str]) -> str:
+    """The folder that holds, for each key range, the objects that its rows name; made by the first run only."""
+    spark = images.sparkSession
+    done = _committed_attempts(spark, f"{out_path}/_objects")
+    if done:
+        return done[0]
+    number = sum((F.when(F.col(ROW_KEY) >= split, 1).otherwise(0) for split in splits), F.lit(0))
+    named = _with_fetch_key(images).select(F.col(FETCH_KEY).alias("object_key"), number.alias("part")).where(F.col("object_key").isNotNull()).distinct()
+    attempt = f"{out_path}/_objects/attempt={uuid.uuid4().hex[:12]}"
+    named.join(objects.select("object_key", "content"), "object_key").write.partitionBy("part").parquet(attempt)
+    return attempt
+
+
 def run_resumable_import(images: DataFrame, objects: DataFrame, out_path: str, *, n_ranges: int = 16,
                          max_ranges: int | None = None, **skew) -> JobRun:
     """Payload import committed range by range, so a stopped run can be resumed.
@@ -199,6 +233,7 @@ def run_resumable_import(images: DataFrame, objects: DataFrame, out_path: str, *
     and its counters, so half-written attempts of a stopped run, at a range or at the split
     keys, are simply ignored.  A rerun with the same
     output path reads the recorded splits, skips committed ranges and writes the rest.
+    The first run also reads the table store, once, and lays down each range's objects.
     `max_ranges` limits how many ranges this run commits (a time-boxed run).  The result
     is complete when every range is committed; `resumable_snapshot` reads it back.
     Counters are stored beside each committed range, so the totals cover each row once.
@@ -209,6 +244,7 @@ def run_resumable_import(images: DataFrame, objects: DataFrame, out_path: str, *
         splits = key_split_points(images, n_ranges)
         _write_note(spark, f"{out_path}/_plan/attempt={uuid.uuid4().hex[:12]}", splits)
     bounds = [None, *splits, None]
+    by_range = None if isinstance(objects, str) else _objects_by_range(images, objects, out_path, splits)
     written = 0
     totals: dict[str, int] = {}
     for i in range(len(bounds) - 1):
@@ -219,7 +255,11 @@ def run_resumable_import(images: DataFrame, objects: DataFrame, out_path: str, *
                 continue
             part = scan_key_range(images, bounds[i], bounds[i + 1])
             attempt = f"{range_dir}/attempt={uuid.uuid4().hex[:12]}"
-            run = run_payload_import(part, objects, attempt, **skew)
+            store = objects
+            if by_range:
+                own = f"{by_range}/part={i}"
+                store = spark.read.schema("object_key string, content binary").parquet(own) if path_exists(spark, own) else objects.limit(0)
+            run = run_payload_import(part, store, attempt, **skew)
             _write_note(spark, _counters_path(attempt), run.counters["import"])
             written += 1
             attempts = [attempt]

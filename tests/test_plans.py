@@ -60,6 +60,18 @@ def test_drift_report_ships_digests_not_bytes(spark):
     assert exchanges and all("content" not in e and "image_orig" not in e for e in exchanges)
 
 
+def test_import_leaves_old_payloads_in_place(spark):
+    objects = spark.read.parquet(f"{data_dir('sf0.01')}/bucket_objects.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        text = _formatted(store_sync.import_payloads(_images(spark), objects))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\]]*)\]", text)
+    assert any("content" in e for e in exchanges) and all("image_orig" not in e for e in exchanges)
+
+
 def test_size_report_ships_lengths_not_bytes(spark):
     images = _images(spark)
     objects = spark.read.parquet(f"{data_dir('sf0.01')}/bucket_objects.parquet")

@@ -67,6 +67,24 @@ def test_resume_after_stop_equals_uninterrupted(spark, tmp_path):
     assert run.counters["import"]["rows_written"] == images.count()
 
 
+def test_a_resumed_import_reads_the_store_once(spark, tmp_path):
+    images, objects = _tables(spark)
+    out = str(tmp_path / "resumable")
+    q.run_resumable_import(images, objects, out, n_ranges=4, max_ranges=1)
+    q.run_resumable_import(images, objects.limit(0), out, n_ranges=4)
+    whole = q.import_payloads(images, objects)
+    final = q.resumable_snapshot(spark, out)
+    assert final.exceptAll(whole).count() == 0 and whole.exceptAll(final).count() == 0
+
+
+def test_import_with_many_absent_keys_equals_one_with_few(spark, monkeypatch):
+    images, objects = _tables(spark, "odd")
+    few = q.import_payloads(images, objects)
+    monkeypatch.setattr(q, "ABSENT_BYTES", -1)
+    many = q.import_payloads(images, objects)
+    assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
+
+
 def test_export_lines_decode_and_existing_path_fails(spark, tmp_path):
     images, objects = _tables(spark)
     out = str(tmp_path / "export")
