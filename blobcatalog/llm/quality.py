@@ -1,7 +1,7 @@
 """Quality rules: how far a document's make-up lies from that of its language.
 
 For each language the corpus itself gives two references: the shares of character classes,
-and the shares of the language's most common short words.  A document is rejected when one
+and the shares of the language's most common words and of all others.  A document is rejected when one
 of its two Jensen-Shannon distances from the reference of its language is too large.
 Distances say little about short texts, so documents under a minimum length are not
 measured; they, and documents that mostly repeat themselves, fail the base rules anyway.
@@ -23,7 +23,6 @@ from blobcatalog.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 COMMON_WORDS = 16
-COMMON_WORD_BYTES = 4
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.45
 SYMBOLS = "#*$%&|<>"
@@ -109,15 +108,15 @@ def language_code(lang: Column) -> Column:
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Per language code `_lang`: its `common` words, their `word_shares` and the `class_shares`.
 
-    Counted over all documents.  `common` are the most frequent words of at most
-    `COMMON_WORD_BYTES` bytes; `word_shares` has one share more, that of all other words.
+    Counted over all words of all documents.  `common` are the most frequent ones;
+    `word_shares` has one share more, that of all other words.
     """
     coded = docs.select(language_code(F.col(lang)).alias("_lang"), F.col(text).alias("_text"))
     classes = with_class_counts(coded, "_text").withColumn("_n", F.size(words(F.col("_text")))).groupBy("_lang").agg(
         F.array(*[F.sum(F.get("_classes", F.lit(i))) for i in range(len(CLASSES) + 2)]).alias("classes"), F.sum("_n").alias("total"))
-    short = coded.select("_lang", F.explode(words(F.col("_text"))).alias("word")).where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    used = coded.select("_lang", F.explode(words(F.col("_text"))).alias("word"))
     order = Window.partitionBy("_lang").orderBy(F.desc("n"), F.asc("word"))
-    common = short.groupBy("_lang", "word").agg(F.count("*").alias("n")) \
+    common = used.groupBy("_lang", "word").agg(F.count("*").alias("n")) \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS) \
         .groupBy("_lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
     return classes.join(common, "_lang").select(
@@ -142,7 +141,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Add the base signals, `class_distance`, `word_distance` and `kept` to every document.
 
     Documents that fail the base rules are not kept and have no distances.  Ones whose
-    language has no reference (none of its documents has a short word) are judged by the base
+    language has no reference (none of its documents has a word) are judged by the base
     rules alone.  Columns of `docs` that bear the name of an added one are replaced.
     """
     added = ["class_distance", "word_distance", "kept"]

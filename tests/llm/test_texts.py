@@ -162,6 +162,15 @@ def test_symbols_between_words_are_rejected(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_long_words_are_part_of_a_language(spark):
+    # Made-up texts: every other word is a common one, longer than four bytes; the last text has none of them.
+    common = ["который", "потому", "никогда", "сегодня"]
+    rows = [(i, " ".join(f"{common[(i + k) % 4]} слово{chr(1072 + i % 30)}{chr(1072 + k)}" for k in range(30)), "ru") for i in range(30)]
+    rows.append((99, " ".join(f"слово{chr(1072 + a)}{chr(1072 + b)}я" for a in range(2) for b in range(30)), "ru"))
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not kept.pop(99) and all(kept.values())
+
+
 def test_licenses_are_found_within_long_texts(spark):
     notice = licenses.NOTICES["MIT"][0]
     rows = [(1, A + "\n" + notice.upper() + "\n" + A), (2, A), (3, None), (4, notice), (5, " ".join(licenses.NOTICES["GPL-3.0"])), (6, "MIT License")]
