@@ -16,8 +16,10 @@ Tasks keep nothing between sweeps: seats follow from the totals and a seed, and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,8 @@ DISCOUNTS = (0.5, 0.7, 0.8)
 STRENGTHS = (10.0, 5.0, 1.0)
 CHUNK_BYTES = 4_000_000
 TASK_BYTES = 16_000_000
+#: Pairs counted before they are added up, and packets held in memory rather than in a file until they are scored.
+PENDING, SPOOL_BYTES = 500_000, 8_000_000
 END = np.uint64(0x5EED)
 _LOWER = np.arange(256, dtype=np.int32)
 _LOWER[65:91] += 32
@@ -98,31 +102,40 @@ def _seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.rando
     return out
 
 
+def _counted(word: np.ndarray, context: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every different pair of word and context, in order, and how often it was learned."""
+    order = np.lexsort((context, word))
+    word, context = word[order], context[order]
+    new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (context[1:] != context[:-1]))[:len(word)])
+    return word[new], context[new], np.add.reduceat(learned[order], new) if len(new) else learned
+
+
 class Words:
-    """The words of one task: their customers and tables in all restaurants."""
+    """The words of one task: their customers and tables in all restaurants.
+
+    Tokens are counted packet by packet as they arrive, so memory follows the different pairs
+    of word and context, not how often a common word occurs.
+    """
 
-    def __init__(self, task: int, rows: list[bytes]):
+    def __init__(self, task: int, packets: Iterable[bytes]):
         self.task = task
-        ids, learn, words, contexts, docs, known = [], [], [], [], [], 0
-        for row in rows:
-            id_steps, learns, word, counts, context, doc = unpack(row)
-            ids.append(np.cumsum(id_steps))
-            learn.append(learns)
-            words.append(np.repeat(word, counts))
-            contexts.append(context)
-            docs.append(doc + known)
-            known += len(id_steps)
-        self.ids, self.doc = np.concatenate(ids), np.concatenate(docs)
-        learned = np.concatenate(learn)[self.doc] > 0
-        _, word = np.unique(np.concatenate(words), return_inverse=True)
-        pairs, self.pair = np.unique(word * CONTEXTS + np.concatenate(contexts), return_inverse=True)
-        self.context = pairs % CONTEXTS
-        self.customers = np.bincount(self.pair[learned], minlength=len(pairs))
-        above, self.up = np.unique(pairs >> OWN_BITS, return_inverse=True)
+        counted, waiting, size = None, [], 0
+        for packet in packets:
+            _, learn, words, counts, context, doc = unpack(packet)
+            waiting.append(_counted(np.repeat(words, counts), context, learn[doc].astype(np.int64)))
+            size += len(waiting[-1][0])
+            if size > max(PENDING, 0 if counted is None else len(counted[0])):
+                counted = _counted(*map(np.concatenate, zip(*waiting, *([counted] if counted else []), strict=True)))
+                waiting, size = [], 0
+        word, context, self.customers = _counted(*map(np.concatenate, zip(*waiting, *([counted] if counted else []), strict=True)))
+        self.words, number = np.unique(word, return_inverse=True)
+        self.pairs = number * CONTEXTS + context
+        self.context = context
+        above, self.up = np.unique(self.pairs >> OWN_BITS, return_inverse=True)
         self.parent, self.word = above % (CONTEXTS >> OWN_BITS), above // (CONTEXTS >> OWN_BITS)
         self.count = np.bincount(self.word[self.up], self.customers).astype(np.int64)
 
-    def samples(self, totals: list[dict[str, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    def samples(self, totals: Iterable[dict[str, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
         """After each sweep: customers and tables at the root, of the parents and of the contexts."""
         tables = np.minimum(self.customers, 1).astype(np.float64)
         middle = np.minimum(np.bincount(self.up, tables), 1)
@@ -148,18 +161,34 @@ class Words:
         return root, parents, chance(2, self.customers, tables, total["customers"][self.context], total["tables"][self.context], parents[self.up])
 
 
-def _by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+def _by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
+    """Each task's number and its packets, which must be read before the next task's."""
     rows = ((t, r) for b in batches for t, r in zip(b.column(0).to_pylist(), b.column(1), strict=True))
     for task, own in groupby(rows, key=lambda row: row[0]):
-        yield Words(task, [r.as_py() for _, r in own])
+        yield task, (r.as_py() for _, r in own)
+
+
+def _kept(packets: Iterator[bytes], file: IO[bytes]) -> Iterator[bytes]:
+    """The packets, written to a file on their way."""
+    for packet in packets:
+        file.write(len(packet).to_bytes(8, "little") + packet)
+        yield packet
+
+
+def _again(file: IO[bytes]) -> Iterator[bytes]:
+    """The packets that `_kept` wrote."""
+    file.seek(0)
+    while size := file.read(8):
+        yield file.read(int.from_bytes(size, "little"))
 
 
 TOTALS = {"customers": CONTEXTS, "tables": CONTEXTS, "middle": CONTEXTS >> OWN_BITS, "top": 1, "words": 1}
 SLICES = 64
 
 
-def _opened(totals: list[bytes]) -> list[dict[str, np.ndarray]]:
-    return [dict(zip(TOTALS, unpack(x), strict=True)) for x in totals]
+def _opened(totals: list[bytes]) -> Iterator[dict[str, np.ndarray]]:
+    """The totals after each sweep, unpacked one at a time."""
+    return (dict(zip(TOTALS, unpack(x), strict=True)) for x in totals)
 
 
 def _totals(dealt: DataFrame, known: list[bytes]) -> bytes:
@@ -168,9 +197,11 @@ def _totals(dealt: DataFrame, known: list[bytes]) -> bytes:
     They stay packed on their way to the tasks, as most contexts never occur.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, before = None, _opened(known)
-        for words in _by_task(batches):
-            *_, (top, middle, tables) = words.samples(before)
+        sums = None
+        for task, packets in _by_task(batches):
+            words = Words(task, packets)
+            for top, middle, tables in words.samples(_opened(known)):
+                pass
             own = np.concatenate([np.bincount(words.context, words.customers, CONTEXTS), np.bincount(words.context, tables, CONTEXTS),
                                   np.bincount(words.parent, middle, CONTEXTS >> OWN_BITS), [top.sum(), np.count_nonzero(words.count)]])
             sums = own if sums is None else sums + own
@@ -205,21 +236,26 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         totals.append(_totals(dealt, totals))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _opened(totals)
-        for words in _by_task(batches):
-            samples = [words.chances(total, *seats)[2] for total, seats in zip(known, words.samples(known[:-1]), strict=True)]
-            chance = np.log10(np.mean(samples[1 + FIRST_SAMPLES:], axis=0))
-            count = words.count[words.word[words.up]]
-            ids, doc = np.unique(words.ids, return_inverse=True)
-            doc = doc[words.doc]
-            sums = [np.bincount(doc, values, len(ids)) for values in (None, (count > 0)[words.pair], np.log10(count + 1)[words.pair], chance[words.pair])]
-            met = sums[0] > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (ids, sums[0], sums[1].astype(np.int64), sums[2], sums[3])],
-                                             ["id", "n_tokens", "n_known", "counts", "score"])
+        for task, packets in _by_task(batches):
+            with SpooledTemporaryFile(SPOOL_BYTES) as file:
+                words = Words(task, _kept(packets, file))
+                chance = np.zeros(len(words.pairs))
+                for sweep, (total, seats) in enumerate(zip(_opened(totals), words.samples(_opened(totals[:-1])), strict=True)):
+                    if sweep > FIRST_SAMPLES:
+                        chance += words.chances(total, *seats)[2]
+                chance = np.log10(chance / (SWEEPS - FIRST_SAMPLES))
+                for packet in _again(file):
+                    id_steps, _, word, counts, context, doc = unpack(packet)
+                    pair = np.searchsorted(words.pairs, np.repeat(np.searchsorted(words.words, word), counts) * CONTEXTS + context)
+                    count = words.count[words.word[words.up[pair]]]
+                    sums = [np.bincount(doc, values, len(id_steps)) for values in (None, count > 0, np.log10(count + 1), chance[pair])]
+                    met = sums[0] > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (np.cumsum(id_steps), sums[0], sums[1].astype(np.int64), sums[2], sums[3])],
+                                                     ["id", "n_tokens", "n_known", "counts", "score"])
 
     scored = dealt.mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, counts double, score double").groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts", "score")])
-    first = _opened(totals[:1])[0]
+    first = next(_opened(totals))
     n, v = int(first["customers"].sum()), int(first["words"][0])
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),
                          (F.col("counts") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"), "score")

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from blobcatalog.llm import language_model, licenses, near_duplicates, passages, pieces, quality, repeats, suffixes
+from blobcatalog.llm.blocks import pack
 
 from llm.texts import A, ROWS, SCHEMA, text
 
@@ -186,6 +188,20 @@ def test_model_learns_what_follows(spark):
     assert (got[97].n_tokens, got[97].n_known, got[97].train_tokens) == (1, 1, 40 * 61)
 
 
+def test_a_common_word_takes_no_more_memory_the_more_often_it_occurs():
+    def peak(packets):
+        doc = np.repeat(np.arange(1000, dtype=np.int32), 50)
+        packet = pack(np.ones(1000, np.int64), np.ones(1000, np.uint8), np.array([7], np.uint64), np.array([len(doc)], np.int32), doc % 90, doc)
+        tracemalloc.start()
+        words = language_model.Words(0, (packet for _ in range(packets)))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert words.count.tolist() == [packets * len(doc)]
+        return used
+
+    assert peak(100) < 1.5 * peak(5)
+
+
 @pytest.mark.parametrize("operation", [
     near_duplicates.near_duplicates, repeats.remove_repeats, passages.repeated_passages, quality.judge, licenses.find_licenses,
     lambda d: language_model.score_texts(d, F.lit(True)), lambda d: pieces.encode_texts(d, pieces.read_model())])
