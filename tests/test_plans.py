@@ -2,6 +2,7 @@
 
 import re
 
+from blobcatalog.llm import passages
 from blobcatalog.operators.selection import resolve_object_keys
 from blobcatalog.operators.skew import hot_keys
 from blobcatalog.plans import ad_index, catalog_scans, store_sync
@@ -79,3 +80,9 @@ def test_size_report_ships_lengths_not_bytes(spark):
     text = _formatted(df)
     exchanges = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\]]*)\]", text)
     assert exchanges and all("content" not in e for e in exchanges)
+
+
+def test_repeated_passages_ship_compressed_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id bigint, text string")
+    exchanges = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange)\nInput \[\d+\]: \[([^\]]*)\]", _formatted(passages.repeated_passages(docs)))
+    assert any("packed" in e for e in exchanges) and all("text" not in e for e in exchanges)
