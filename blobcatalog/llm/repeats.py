@@ -23,18 +23,23 @@ from pyspark.sql import types as T
 
 from blobcatalog.llm.blocks import pack, unpack
 from blobcatalog.llm.suffixes import equal_runs, suffix_array
-from blobcatalog.llm.words import byte_hashes, mix, text_bytes, text_chunks
+from blobcatalog.llm.words import byte_hashes, cut_by_size, joined_batches, mix, text_bytes, text_chunks
 from blobcatalog.sources.tables import read_table
 
 LENGTH = 50
 PIECE = 8
 #: A run has at least this many bytes besides its anchor on one side of it.
 SIDE = (LENGTH - PIECE) // 2
+#: Bytes of text cut into stretches at a time.
 CHUNK_BYTES = 1_500_000
+#: Bytes of text that make up one packet for a task, and the most whose stretches are dealt at once.
+PACKET_BYTES, MOST_BYTES = 16_000, 16_000_000
 #: Bytes of text per task; their stretches take about four times as much.
 TASK_BYTES = 8_000_000
 #: Bytes of stretches hashed, and of shared stretches sorted, at a time.
 HASH_BYTES, SORT_BYTES = 1_000_000, 1_000_000
+#: Runs whose documents are compared at a time; a common passage has as many as there are documents.
+COMPARED_RUNS = 500_000
 PLACE_BITS = np.uint64(24)
 
 
@@ -68,19 +73,27 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _deal(tasks: int):
+    # More tasks get their stretches from more text at a time, so that a packet keeps its size as the table grows.
+    at_once = max(CHUNK_BYTES, min(tasks * PACKET_BYTES, MOST_BYTES))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, CHUNK_BYTES):
+        for batch in text_chunks(joined_batches(batches, at_once), at_once):
             data, offsets = text_bytes(batch.column(1))
-            if len(data) < LENGTH:
-                continue
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            anchors, doc, start, end = _stretches(data, offsets)
-            content = byte_hashes(data)(start, end - start)
-            to = (anchors % np.uint64(tasks)).astype(np.int64)
+            found = []
+            for a, b in cut_by_size(np.diff(offsets), CHUNK_BYTES):
+                part = data[offsets[a]:offsets[b]]
+                if len(part) >= LENGTH:
+                    anchors, doc, start, end = _stretches(part, offsets[a:b + 1] - offsets[a])
+                    found.append(((anchors % np.uint64(tasks)).astype(np.int32), byte_hashes(part)(start, end - start),
+                                  doc + a, start + offsets[a], end + offsets[a]))
+            if not found:
+                continue
+            to, content, doc, start, end = map(np.concatenate, zip(*found, strict=True))
             order = np.argsort(to, kind="stable")
             cuts = np.searchsorted(to[order], np.arange(tasks + 1))
-            rows = []
-            for task in np.flatnonzero(np.diff(cuts)):
+            used, rows = np.flatnonzero(np.diff(cuts)), []
+            for task in used:
                 at = order[cuts[task]:cuts[task + 1]]
                 _, one, same = np.unique(content[at], return_index=True, return_inverse=True)
                 # Copies within the chunk are sent as numbers of the stretch, not as text.
@@ -89,8 +102,7 @@ def _deal(tasks: int):
                 text = data[_expand(start[once], end[once] - start[once])]
                 rows.append(pack((end[once] - start[once]).astype(np.int32), text, number,
                                  np.diff(ids[doc[at]], prepend=0), (start[at] - offsets[doc[at]]).astype(np.int32), level=3))
-            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(np.diff(cuts)).astype(np.int32)), pa.array(rows, pa.binary())],
-                                             ["task", "stretches"])
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(rows, pa.binary())], ["task", "stretches"])
 
     return deal
 
@@ -171,8 +183,8 @@ def _sorted_out(text: np.ndarray, length: np.ndarray, low: np.ndarray, number: n
     by_place = np.full(len(text), np.iinfo(np.int64).max)
     by_place[order] = earliest[equal]
     out = []
-    for a in range(0, len(number), 50_000):  # every document compares its own id with the first one of each run
-        n, i, s = number[a:a + 50_000], id_[a:a + 50_000], start[a:a + 50_000]
+    for a, b in cut_by_size(runs[number], COMPARED_RUNS):  # every document compares its own id with the first one of each run
+        n, i, s = number[a:b], id_[a:b], start[a:b]
         at, entry = _expand(begin[n], runs[n]), np.repeat(np.arange(len(n)), runs[n])
         repeats = by_place[at] < i[entry]
         edge = np.append(True, entry[1:] != entry[:-1])

@@ -8,12 +8,13 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from blobcatalog.llm import language_model, licenses, near_duplicates, passages, pieces, quality, repeats, suffixes
-from blobcatalog.llm.blocks import pack
+from blobcatalog.llm.blocks import pack, unpack
 
 from llm.texts import A, ROWS, SCHEMA, text
 
@@ -72,6 +73,24 @@ def test_repeats_match_a_search_of_all_runs(spark, data_dir):
     assert {r[0]: tuple(r)[1:] for r in repeats.documents_without_repeats(spark, data_dir).collect()} == want
 
 
+def test_more_tasks_do_not_get_their_text_in_more_packets(monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 2_000)
+    words = np.random.default_rng(1).integers(0, 10**6, (400, 250)).astype(str)
+    batches = pa.table({"id": range(400), "text": [" ".join(w) for w in words]}).to_batches(max_chunksize=20)
+
+    def dealt(tasks):
+        packets = [p for out in repeats._deal(tasks)(iter(batches)) for p in out.column(1).to_pylist()]
+        found = set()
+        for length, text, number, id_steps, start in map(unpack, packets):
+            begin = np.cumsum(length) - length
+            found |= {(i, s, text[begin[n]:begin[n] + length[n]].tobytes()) for n, i, s in zip(number, np.cumsum(id_steps), start, strict=True)}
+        return len(packets), found
+
+    (few, found), (many, also) = dealt(10), dealt(40)
+    assert many <= 1.5 * few and found == also
+    assert all(" ".join(words[i])[s:s + len(t)].encode() == t for i, s, t in found)
+
+
 @pytest.mark.parametrize("n, letters", [(0, 1), (1, 1), (40, 1), (300, 2), (2000, 4)])
 def test_suffix_array_is_sorted(n, letters, monkeypatch):
     monkeypatch.setattr(suffixes.CharacterQueue.__init__, "__defaults__", (50,))  # so that positions wait on disk
