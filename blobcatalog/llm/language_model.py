@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from tempfile import SpooledTemporaryFile
 from typing import IO
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobcatalog.llm.blocks import pack, unpack
-from blobcatalog.llm.words import byte_hashes, mix, text_bytes, text_chunks, word_places
+from blobcatalog.llm.words import byte_hashes, cut_by_size, joined_batches, mix, text_bytes, text_chunks, word_places
 from blobcatalog.sources.storage import work_root
 from blobcatalog.sources.tables import read_table
 
@@ -38,7 +39,10 @@ CONTEXTS = 1 << (16 + OWN_BITS)
 SWEEPS, FIRST_SAMPLES = 3, 1
 DISCOUNTS = (0.5, 0.7, 0.8)
 STRENGTHS = (10.0, 5.0, 1.0)
+#: Bytes of text read as tokens at a time.
 CHUNK_BYTES = 4_000_000
+#: Bytes of text that make up one packet for a task, and the most whose tokens are dealt at once.
+PACKET_BYTES, MOST_BYTES = 64_000, 16_000_000
 TASK_BYTES = 16_000_000
 #: Pairs counted before they are added up, and packets held in memory rather than in a file until they are scored.
 PENDING, SPOOL_BYTES = 500_000, 8_000_000
@@ -64,11 +68,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _deal(tasks: int) -> Callable:
+    # More tasks get their tokens from more text at a time, so that a packet keeps its size as the table grows.
+    at_once = max(CHUNK_BYTES, min(tasks * PACKET_BYTES, MOST_BYTES))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, CHUNK_BYTES):
+        for batch in text_chunks(joined_batches(batches, at_once), at_once):
             ids = np.diff(batch.column(0).to_numpy(zero_copy_only=False), prepend=0)
             learn = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
-            token, context, doc = _tokens(batch.column(2))
+            found = []
+            for a, b in cut_by_size(np.diff(text_bytes(batch.column(2))[1]), CHUNK_BYTES):
+                token, context, doc = _tokens(batch.column(2).slice(a, b - a))
+                found.append((token, context, (doc + a).astype(np.int32)))
+            token, context, doc = map(np.concatenate, zip(*found, strict=True))
             to = (mix(token) % np.uint64(tasks)).astype(np.int32)
             order = np.lexsort((token, to))
             cuts = np.searchsorted(to[order], np.arange(tasks + 1))
@@ -76,7 +87,7 @@ def _deal(tasks: int) -> Callable:
             for task in used:
                 at = order[cuts[task]:cuts[task + 1]]
                 words, counts = np.unique(token[at], return_counts=True)
-                rows.append(pack(ids, learn, words, counts.astype(np.int32), context[at], doc[at].astype(np.int32)))
+                rows.append(pack(ids, learn, words, counts.astype(np.int32), context[at], doc[at]))
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(rows, pa.binary())], ["task", "tokens"])
 
     return deal
@@ -217,6 +228,17 @@ def _totals(dealt: DataFrame, known: list[bytes]) -> bytes:
     return pack(*np.split(flat, np.cumsum([*TOTALS.values()])[:-1]))
 
 
+SUMS = ["n_tokens", "n_known", "counts", "score"]
+
+
+def _added(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """`id` and its `SUMS` over all packed shares."""
+    steps, *shares = zip(*map(unpack, rows["shares"]), strict=True)
+    ids, number = np.unique(np.concatenate([np.cumsum(x) for x in steps]), return_inverse=True)
+    sums = {name: np.bincount(number, np.concatenate(x), len(ids)) for name, x in zip(SUMS, shares, strict=True)}
+    return pd.DataFrame({"id": ids, **sums}).astype({"n_tokens": np.int64, "n_known": np.int64})
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key, n_tokens, n_known, train_tokens, base_score, score`, the scores being log10 probabilities.
 
@@ -250,11 +272,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                     count = words.count[words.word[words.up[pair]]]
                     sums = [np.bincount(doc, values, len(id_steps)) for values in (None, count > 0, np.log10(count + 1), chance[pair])]
                     met = sums[0] > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (np.cumsum(id_steps), sums[0], sums[1].astype(np.int64), sums[2], sums[3])],
-                                                     ["id", "n_tokens", "n_known", "counts", "score"])
+                    shares = pack(np.diff(np.cumsum(id_steps)[met], prepend=0), *[x[met].astype(np.int32) for x in sums[:2]], *[x[met] for x in sums[2:]])
+                    yield pa.RecordBatch.from_arrays([pa.array([crc32(id_steps)], pa.int64()), pa.array([shares], pa.binary())], ["chunk", "shares"])
 
-    scored = dealt.mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, counts double, score double").groupBy("id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts", "score")])
+    # A text's words are scored by many tasks.  Their shares travel packed, and are first added up among texts dealt together.
+    scored = dealt.mapInArrow(score, "chunk bigint, shares binary").groupBy("chunk") \
+        .applyInPandas(_added, "id bigint, n_tokens bigint, n_known bigint, counts double, score double") \
+        .groupBy("id").agg(*[F.sum(c).alias(c) for c in SUMS])
     first = next(_opened(totals))
     n, v = int(first["customers"].sum()), int(first["words"][0])
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"),

@@ -207,6 +207,22 @@ def test_model_learns_what_follows(spark):
     assert (got[97].n_tokens, got[97].n_known, got[97].train_tokens) == (1, 1, 40 * 61)
 
 
+def test_scores_travel_in_packets_not_by_text_and_task(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_BYTES", 5_000)
+    docs = spark.createDataFrame([(i, text(60, i), i % 7 > 0) for i in range(200)], "doc_id bigint, text string, learn boolean").coalesce(1)
+    made, plain = [], type(docs).mapInArrow
+
+    def counted(df, function, schema):
+        made.append(plain(df, function, schema))
+        return made[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    got = language_model.score_texts(docs, F.col("learn")).collect()
+    tasks = made[0].select("task").distinct().count()
+    assert tasks > 10 and made[-1].count() <= tasks
+    assert {r.doc_id: r.n_tokens for r in got} == {i: 61 for i in range(200)} and all(r.score < 0 for r in got)
+
+
 def test_a_common_word_takes_no_more_memory_the_more_often_it_occurs():
     def peak(packets):
         doc = np.repeat(np.arange(1000, dtype=np.int32), 50)
