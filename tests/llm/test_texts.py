@@ -113,6 +113,25 @@ def test_a_passage_is_found_though_its_halves_are_common(spark):
     assert found == [(30, 80, 60, 10, 80)]
 
 
+def test_a_passage_is_found_among_many_texts_with_its_phrases(spark):
+    passage = text(60, 50).split()
+    parts = {i: passage[:40] if i % 2 else passage[20:] for i in range(60)} | {20: passage, 40: passage}
+    docs = spark.createDataFrame([(i, " ".join([text(80, 1000 + i), *part, text(80, 2000 + i)])) for i, part in parts.items()], "doc_id bigint, text string")
+    assert [tuple(r) for r in passages.repeated_passages(docs).collect()] == [(40, 80, 60, 20, 80)]
+
+
+def test_passages_alike_throughout_are_told_apart_in_bulk():
+    passage, runs = np.arange(1, 101, dtype=np.uint64), passages.MIN_RUNS
+    edited = np.where(np.arange(100) % 50 < 5, passage + np.uint64(500), passage)
+    pairs = [(passage, passage), (passage, edited), (passage, passage[:runs - 6]), (passage, passage[::2]), (passage[:0], passage)]
+    (own, bounds), (other, other_bounds) = (
+        (np.concatenate(side), np.append(0, np.cumsum([len(x) for x in side]))) for side in zip(*pairs, strict=True))
+    alike, enough, *ends = passages._alike_throughout(own, bounds, other, other_bounds, 80)
+    assert alike.tolist() == [True, True, False, False, False]
+    assert enough.tolist() == [True, True, False, True, False]
+    assert [x[:2].tolist() for x in ends] == [[0, 5], [100, 100], [0, 5], [100, 100]]
+
+
 def test_passages_with_a_changed_word_equal_a_search_of_all_stretches():
     runs = passages.MIN_RUNS
 
