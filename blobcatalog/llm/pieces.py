@@ -24,7 +24,7 @@ from blobcatalog.llm.words import cut_by_size, text_bytes
 from blobcatalog.sources.tables import read_table
 
 MARK = "▁"
-TABLE_CHARS = 8_000_000
+TABLE_CHARS = 2_000_000
 CHUNK_BYTES = 2_000_000
 
 

@@ -172,6 +172,13 @@ def test_compact_windows_are_the_wide_subtrees():
     assert set(zip(*[x.tolist() for x in passages.compact_windows(values, bounds, 7)], strict=True)) == want
 
 
+def test_table_of_encoded_words_stays_small():
+    table = pieces.MarkedWords(pieces.read_model())
+    for start in range(0, 500_000, 50_000):
+        table.encode(pa.array([" ".join(f"{i:09d}" for i in range(start, start + 50_000))]))
+        assert len(table.known) <= 300_000
+
+
 def test_pieces_equal_the_library(spark, docs):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
